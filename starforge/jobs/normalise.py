@@ -33,28 +33,32 @@ def build_product_dim(spark: SparkSession, source_dir: str, output_dir: str | No
     return ctx.store.read("t_product")
 
 
+def _check_star(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Stop the publish on a broken key or foreign key; required columns left empty by the
+    sheet are kept as findings in the constraint report instead."""
+    findings = star_violations(tables["t_customer"], tables["t_product"], tables["t_transaction"]).collect()
+    fatal = [r for r in findings if r["rule"] in ("primary_key", "foreign_key")]
+    if fatal:
+        raise ConstraintViolation(f"star fails its key constraints: {fatal}", fatal)
+    spark = tables["t_customer"].sparkSession
+    report = spark.createDataFrame([tuple(r) for r in findings], "rule string, column_name string, violations bigint")
+    return {"star_constraint_report": report}
+
+
 def publish_star(ctx: JobContext, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> None:
-    """Build the three tables, check keys, required columns and foreign keys, then publish
-    them together with the quarantines and the constraint report. Readers never see a
-    fact without the dimensions it was built against."""
+    """Build the three tables and publish them together with the quarantines and a
+    constraint report, after checking keys and foreign keys on the written copies.
+    Readers never see a fact without the dimensions it was built against."""
     raw_customer = ctx.sheet("raw_customer")
     raw_transaction = ctx.sheet("raw_transaction")
     customer, product, fact = N.normalize(raw_customer, raw_transaction, stub_ids)
-    # One small row per broken rule; key and foreign-key breaks stop the run, required
-    # columns left empty by the sheet are reported with the tables.
-    findings = star_violations(customer, product, fact).collect()
-    fatal = [r for r in findings if r["rule"] in ("primary_key", "foreign_key")]
-    if fatal:
-        raise ConstraintViolation(f"star fails its key constraints: {fatal}", fatal)
-    report = ctx.spark.createDataFrame([tuple(r) for r in findings], "rule string, column_name string, violations bigint")
     ctx.store.publish({
-        "star_constraint_report": report,
         "t_customer": customer,
         "t_product": product,
         "t_transaction": fact,
         "customer_quarantine": N.customer_conversion_failures(raw_customer),
         "transaction_quarantine": N.quarantine_transactions(raw_transaction, customer),
-    })
+    }, validate=_check_star)
 
 
 def build_transaction_fact(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
@@ -148,3 +152,68 @@ def convert_transaction_types(spark: SparkSession, source_dir: str) -> DataFrame
 def convert_customer_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer row typed, naming the first column that fails conversion."""
     return N.convert_customers(JobContext(spark, source_dir).sheet("raw_customer"))
+
+
+def checked_insert_transactions(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
+                                output_dir: str | None = None) -> DataFrame:
+    """Load the fact all-or-nothing with strict conversions; returns the broken constraints.
+
+    Every raw sale resolving both keys is a candidate. Any violation rejects the whole
+    load and leaves the published t_transaction as it was; otherwise the candidates are
+    appended with keys after the current largest.
+    """
+    from starforge.operators.keys import assign_surrogate_keys
+    from starforge.plans.integrity import insert_candidates, insert_violations
+    ctx = JobContext(spark, source_dir, output_dir)
+    raw_transaction = ctx.sheet("raw_transaction")
+    customers = N.build_customer_dim(ctx.sheet("raw_customer"), stub_ids)
+    products = N.build_product_dim(raw_transaction)
+    candidates = insert_candidates(raw_transaction, products, customers)
+    violations = insert_violations(candidates)
+    found = violations.collect()
+    if not found:
+        rows = N.loaded_sales(raw_transaction, products, customers)
+        if ctx.store.exists("t_transaction"):
+            current = ctx.store.read("t_transaction")
+            top = current.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).scalar()
+            appended = current.unionByName(
+                assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:], start=top + 1).select(*N.FACT_COLUMNS))
+        else:
+            appended = assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:]).select(*N.FACT_COLUMNS)
+        ctx.store.publish({"t_transaction": appended})
+    return spark.createDataFrame([tuple(r) for r in found], "rule string, column_name string, violations bigint")
+
+
+def nightly_load(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
+                 output_dir: str | None = None) -> DataFrame:
+    """Normalise, check and reconcile; publish a one-line-per-table load report.
+
+    Fails when a key or foreign key breaks. The report compares rows loaded with rows
+    read, distinct source keys and rows set aside.
+    """
+    from pyspark.sql.functions import count, lit
+    from starforge.spec import PERSON_KEY, PRODUCT_KEY
+    ctx = JobContext(spark, source_dir, output_dir)
+    publish_star(ctx, stub_ids)
+    raw_customer, raw_transaction = ctx.sheet("raw_customer"), ctx.sheet("raw_transaction")
+    s = ctx.store
+
+    def n(df):
+        return df.agg(count(lit(1))).scalar()
+
+    def line(table, loaded, source, distinct, quarantined):
+        return spark.range(1).select(
+            lit(table).alias("table_name"), n(loaded).alias("rows_loaded"), n(source).alias("source_rows"),
+            n(distinct).alias("source_distinct"),
+            (n(quarantined) if quarantined is not None else lit(0).cast("long")).alias("rows_quarantined"))
+
+    report = (
+        line("t_customer", s.read("t_customer"), raw_customer, raw_customer.select(*PERSON_KEY).distinct(),
+             s.read("customer_quarantine"))
+        .unionByName(line("t_product", s.read("t_product"), raw_transaction,
+                          raw_transaction.select(*PRODUCT_KEY).distinct(), None))
+        .unionByName(line("t_transaction", s.read("t_transaction"), raw_transaction,
+                          raw_transaction.select("transaction_id").distinct(), s.read("transaction_quarantine")))
+    )
+    s.publish({"load_report": report})
+    return s.read("load_report")

@@ -64,22 +64,30 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return (df.select(*columns) if columns else df).distinct()
 
 
-def distinct_on(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def distinct_on(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """One whole row per key: the smallest by ``order_by`` ascending, NULLs last.
 
-    Written as a grouped ``min`` of a struct, so each map task keeps one candidate per key
-    before the shuffle; a key holding a large share of the rows costs no more than others.
-    Each ordering column is preceded by its NULL flag so NULLs sort last.
+    ``order_by`` holds column names or ascending sort-key expressions (negate a number or
+    a timestamp's microseconds for descending order). Written as a grouped ``min`` of a
+    struct, so each map task keeps one candidate per key before the shuffle; a key holding
+    a large share of the rows costs no more than others. Each ordering value is preceded
+    by its NULL flag so NULLs sort last.
     """
     others = [c for c in df.columns if c not in keys]
     fields = []
     for i, c in enumerate(order_by):
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
+        v = F.col(c) if isinstance(c, str) else c
+        fields += [v.isNull().alias(f"n{i}"), v.alias(f"v{i}")]
     payload = F.struct(*fields, F.struct(*[F.col(c) for c in others]).alias("row"))
     best = df.groupBy(*keys).agg(F.min(payload).alias("__sf_best"))
     return best.select(*keys, *[F.col(f"__sf_best.row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def null_safe_equal_all(left: Sequence[Column], right: Sequence[Column]) -> Column:
+    """Every pair equal or both NULL."""
+    return reduce(lambda a, b: a & b, [x.eqNullSafe(y) for x, y in zip(left, right)])
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("count"))
 

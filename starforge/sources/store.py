@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,16 +57,33 @@ class TableStore:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
         return self.spark.read.parquet(self.path(table, version))
 
-    def publish(self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, list[str]] | None = None) -> str:
-        """Write every table, then commit them together. Returns the version id."""
+    def publish(
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Mapping[str, list[str]] | None = None,
+        validate: Callable[[dict[str, DataFrame]], Mapping[str, DataFrame] | None] | None = None,
+    ) -> str:
+        """Write every table, optionally validate the written copies, then commit them together.
+
+        ``validate`` receives the written tables read back (cheap columnar scans, no
+        recomputation) and raises to abort; an aborted version is never committed. It may
+        return further tables, such as a report of its findings, to commit alongside.
+        Returns the version id.
+        """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         for name, df in tables.items():
             writer = df.write.mode("errorifexists")
             if partition_by and name in partition_by:
                 writer = writer.partitionBy(*partition_by[name])
             writer.parquet(self.path(name, version))
+        names = list(tables)
+        if validate is not None:
+            extra = validate({name: self.spark.read.parquet(self.path(name, version)) for name in tables}) or {}
+            for name, df in extra.items():
+                df.write.mode("errorifexists").parquet(self.path(name, version))
+                names.append(name)
         record = self.spark.createDataFrame(
-            [(version, list(tables), time.time_ns())], "version string, tables array<string>, committed_at bigint"
+            [(version, names, time.time_ns())], "version string, tables array<string>, committed_at bigint"
         )
         record.coalesce(1).write.mode("append").json(f"{self.root}/{_COMMITS}")
         return version
