@@ -7,8 +7,11 @@ here raises, so a bad value can be quarantined instead of failing a whole load.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -126,6 +129,8 @@ def _shortest_text(values: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+# Ship this module's code with the tasks, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _shortest_text_udf = F.pandas_udf(_shortest_text, T.StringType())
 
 
