@@ -1,0 +1,34 @@
+"""Running aggregates along a global order, computed in parallel.
+
+The rows are range-partitioned on the order and materialised, so each partition holds
+one contiguous stretch; a tiny per-partition summary (one row per partition) carries
+the aggregate across partition borders and is broadcast back.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starforge.operators.materialize import materialize
+
+_PID = "__sf_pid"
+
+
+def max_before(df: DataFrame, order_col: str, value_col: str, out: str, num_partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value_col`` over rows with a strictly smaller ``order_col``.
+
+    ``order_col`` must be unique in ``df`` (aggregate to one row per order value first).
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = F.col(order_col).asc()
+    tagged = materialize(
+        df.repartitionByRange(n, order).sortWithinPartitions(order).withColumn(_PID, F.spark_partition_id()),
+        "ordered")
+    part_max = tagged.groupBy(_PID).agg(F.max(value_col).alias("__sf_pm"))
+    carried = part_max.select(
+        _PID, F.max("__sf_pm").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)).alias("__sf_c"))
+    within = F.max(value_col).over(Window.partitionBy(_PID).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    return (tagged.join(F.broadcast(carried), _PID)
+            .withColumn(out, F.greatest(F.col("__sf_c"), within))
+            .drop(_PID, "__sf_c"))
