@@ -26,11 +26,13 @@ def cancellation_model(spark: SparkSession, source_dir: str, stub_ids: Sequence[
 
 def customer_segment_model(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
                            output_dir: str | None = None) -> DataFrame:
-    """Predict the wealth segment of customers first seen in the later extract."""
+    """Predict the wealth segment of customers first seen in the later extract (ids the
+    customer sheet does not hold), learning from the customer dimension."""
     ctx = JobContext(spark, source_dir, output_dir)
-    dim = N.build_customer_dim(ctx.sheet("raw_customer"), stub_ids)
+    raw_customer = ctx.sheet("raw_customer")
+    dim = N.build_customer_dim(raw_customer, stub_ids)
     later = ctx.sheet("raw_customer_next").select(*CUSTOMER_COLUMNS, "extracted_at")
-    known = dim.select(F.col("customer_id_old").alias("__known"))
+    known = raw_customer.select(F.col("customer_id").alias("__known")).distinct()
     fresh = I.latest_per_id(later.join(known, later["customer_id"] == known["__known"], "left_anti"),
                             "customer_id", CUSTOMER_COLUMNS)
     predictions, metrics = M.segment_model(dim, fresh, N.typed_sales(ctx.sheet("raw_transaction")))
