@@ -52,9 +52,9 @@ def export_sales_by_month(spark: SparkSession, source_dir: str, stub_ids: Sequen
                           output_dir: str | None = None) -> DataFrame:
     """Write the denormalised sales partitioned by month, replacing earlier output; rows per partition."""
     from pyspark.sql import functions as F
-    from starforge.jobs.normalise import normalize_star
     ctx = JobContext(spark, source_dir, output_dir)
-    star = normalize_star(spark, source_dir, stub_ids, ctx.output_dir)
+    customer, product, fact = N.normalize(ctx.sheet("raw_customer"), ctx.sheet("raw_transaction"), stub_ids)
+    star = N.denormalize(fact, product, customer)
     target = ctx.folder("sales_by_month")
     (star.withColumn("month", F.date_format("transaction_date", "yyyy-MM"))
      .write.mode("overwrite").partitionBy("month").parquet(target))

@@ -12,12 +12,6 @@ from starforge.plans import reconcile as R
 from starforge.spec import DEFAULT_STUB_IDS
 
 
-def _star(ctx: JobContext, stub_ids: Sequence[str]):
-    raw_customer, raw_transaction = ctx.sheet("raw_customer"), ctx.sheet("raw_transaction")
-    customer, product, fact = N.normalize(raw_customer, raw_transaction, stub_ids)
-    return raw_customer, raw_transaction, customer, product, fact
-
-
 def reconcile_customer_counts(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:
     """Distinct people in the customer sheet against rows of the customer dimension."""
     ctx = JobContext(spark, source_dir)
@@ -44,16 +38,20 @@ def reconcile_transaction_counts(spark: SparkSession, source_dir: str, stub_ids:
                                  F.coalesce(fact_rows.scalar(), F.lit(0)).cast("long").alias("t_transaction_count"))
 
 
+def _loaded(ctx: JobContext, stub_ids: Sequence[str]):
+    raw_transaction = ctx.sheet("raw_transaction")
+    customers = N.customer_members(ctx.sheet("raw_customer"), stub_ids)
+    return raw_transaction, R.loaded_sales_as_source(N.weighted_sales(raw_transaction, customers))
+
+
 def reconcile_transaction_rows(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:
     """Loaded sales whose text form matches no raw row, spelling false alarms included."""
-    _, raw_transaction, customer, product, fact = _star(JobContext(spark, source_dir), stub_ids)
-    return R.reconcile_transaction_rows(raw_transaction, fact, product, customer)
+    return R.reconcile_transaction_rows(*_loaded(JobContext(spark, source_dir), stub_ids))
 
 
 def reconcile_transactions_two_way(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:
     """Typed two-way difference between raw and loaded sales."""
-    _, raw_transaction, customer, product, fact = _star(JobContext(spark, source_dir), stub_ids)
-    return R.reconcile_transactions_two_way(raw_transaction, fact, product, customer)
+    return R.reconcile_transactions_two_way(*_loaded(JobContext(spark, source_dir), stub_ids))
 
 
 def reconcile_customers_two_way(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:

@@ -140,8 +140,9 @@ def build_customer_dim(raw_customer: DataFrame, stub_ids: Sequence[str] = DEFAUL
     persons = _typed_customer(numbered.withColumnRenamed("customer_id", "customer_id_old"), "__sf_key")
     if not stub_ids:
         return persons
-    top = persons.agg(F.coalesce(F.max("customer_id"), F.lit(0)).alias("m")).scalar()
-    return persons.unionByName(stub_customers(raw_customer.sparkSession, stub_ids, top + 1))
+    # One number to the driver, so every consumer of the dimension reuses it.
+    top = persons.agg(F.coalesce(F.max("customer_id"), F.lit(0))).first()[0]
+    return persons.unionByName(stub_customers(raw_customer.sparkSession, stub_ids, F.lit(top + 1)))
 
 
 def customer_multiplicity(customers: DataFrame) -> DataFrame:

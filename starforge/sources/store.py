@@ -21,11 +21,16 @@ _COMMITS = "_commits"
 
 
 class TableStore:
-    """Versioned tables under one root folder (shared storage on a cluster)."""
+    """Versioned tables under one root folder (shared storage on a cluster).
+
+    One writer per root is assumed; an object remembers the versions it committed, so
+    reading back what it just published needs no look at the commit log.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: dict[str, str] = {}  # versions this object committed itself
 
     def _commit_log(self) -> DataFrame | None:
         path = f"{self.root}/{_COMMITS}"
@@ -35,6 +40,8 @@ class TableStore:
             return None
 
     def current_version(self, table: str) -> str | None:
+        if table in self._committed:
+            return self._committed[table]
         log = self._commit_log()
         if log is None:
             return None
@@ -86,4 +93,5 @@ class TableStore:
             [(version, names, time.time_ns())], "version string, tables array<string>, committed_at bigint"
         )
         record.coalesce(1).write.mode("append").json(f"{self.root}/{_COMMITS}")
+        self._committed.update({name: version for name in names})
         return version

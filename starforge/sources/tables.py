@@ -74,3 +74,17 @@ def spread(df: DataFrame) -> DataFrame:
 def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``read_sheet`` followed by ``spread``."""
     return spread(read_sheet(spark, folder, name))
+
+
+def normalize_column_names(df: DataFrame) -> DataFrame:
+    """Strip and lower-case column names; inner spaces and values are untouched.
+
+    Raises when two names become equal, since the load could not tell them apart.
+    """
+    names = [c.strip().lower() for c in df.columns]
+    seen: dict[str, str] = {}
+    for original, name in zip(df.columns, names):
+        if name in seen:
+            raise ValueError(f"columns {seen[name]!r} and {original!r} both normalise to {name!r}")
+        seen[name] = original
+    return df.toDF(*names)

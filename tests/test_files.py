@@ -124,3 +124,25 @@ def test_source_file_staging_counts(spark, small_dir):
     files = spark.read.parquet(os.path.join(small_dir, "source_files.parquet"))
     assert {k[0] for k in report} == {r.file_id for r in files.select("file_id").collect()}
     assert all(r.field_count != r.expected_count or r.record.startswith('"') for r in rejected)
+
+
+def test_column_names_normalise_and_collisions_fail(spark):
+    from starforge.sources.tables import normalize_column_names
+    df = spark.createDataFrame([(1, 2)], "` DOB ` int, `Customer_ID` int")
+    assert normalize_column_names(df).columns == ["dob", "customer_id"]
+    with pytest.raises(ValueError):
+        normalize_column_names(spark.createDataFrame([(1, 2)], "A int, `a ` int"))
+
+
+def test_table_sinks_create_insert_and_replace(spark, tmp_path):
+    from starforge.sources.tables import create_table, insert_select, insert_values, replace_table, scan_table
+    from starforge.spec import PRODUCT_DIM_SCHEMA
+    path = str(tmp_path / "t_product")
+    assert create_table(spark, path, PRODUCT_DIM_SCHEMA).count() == 0
+    insert_values(spark, path, PRODUCT_DIM_SCHEMA, ["product_id", "product_id_old"], [(1, 5034)])
+    insert_select(spark.createDataFrame([("7", "x")], "a string, b string"), path, PRODUCT_DIM_SCHEMA,
+                  ["product_id", "brand"])
+    rows = sorted(tuple(r) for r in scan_table(spark, path).collect())
+    assert rows == [(1, "5034", None, None, None, None), (7, None, "x", None, None, None)]
+    replace_table(scan_table(spark, path).where("product_id = 1"), str(tmp_path / "copy"))
+    assert scan_table(spark, str(tmp_path / "copy")).count() == 1

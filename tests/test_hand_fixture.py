@@ -78,13 +78,13 @@ def test_one_directional_customer_check_only_shows_the_stub(sheets, star):
 
 def test_text_check_raises_false_alarms(sheets, star):
     customer, product, fact = star
-    rows = R.reconcile_transaction_rows(sheets[1], fact, product, customer).collect()
+    rows = R.reconcile_transaction_rows(sheets[1], R.star_sales(fact, product, customer)).collect()
     assert sorted(r.transaction_id for r in rows) == ["2", "4"]
 
 
 def test_two_way_check_shows_dropped_sales_only(sheets, star):
     customer, product, fact = star
-    rows = R.reconcile_transactions_two_way(sheets[1], fact, product, customer).collect()
+    rows = R.reconcile_transactions_two_way(sheets[1], R.star_sales(fact, product, customer)).collect()
     assert sorted((r.side, r.transaction_id) for r in rows) == [
         ("source_only", "5"), ("source_only", "6"), ("source_only", "7")]
 
@@ -104,3 +104,11 @@ def test_existing_stub_doubles_its_sales(spark, sheets):
     raw_customer, raw_transaction = sheets
     customer, product, fact = N.normalize(raw_customer, raw_transaction, ["1"])
     assert sorted(r.transaction_id_old for r in fact.collect()) == ["1", "1", "2", "4"]
+
+
+def test_loaded_raw_rows_stand_for_the_star(sheets, star):
+    customer, product, fact = star
+    via_star = sorted(map(tuple, R.star_sales(fact, product, customer).collect()), key=str)
+    direct = N.weighted_sales(sheets[1], N.customer_members(sheets[0], ["5034"]))
+    via_rows = sorted(map(tuple, R.loaded_sales_as_source(direct).collect()), key=str)
+    assert via_star == via_rows

@@ -103,3 +103,17 @@ def test_max_before_matches_brute_force(spark):
     for t, _ in rows:
         earlier = [v for t2, v in rows if t2 < t]
         assert got[t] == (max(earlier) if earlier else None)
+
+
+def test_star_violations_find_broken_keys_and_missing_values(spark):
+    from starforge.plans.integrity import star_violations
+    customer = spark.createDataFrame([(1,), (2,), (2,)], "customer_id long")
+    product = spark.createDataFrame([(1,), (2,)], "product_id long")
+    fact = spark.createDataFrame(
+        [(1, 1, 1, "2017-01-01", "x", 1.0), (2, 3, None, None, "x", 1.0), (2, 2, 9, "2017-01-02", None, None)],
+        "transaction_id long, product_id long, customer_id long, transaction_date string, order_status string, "
+        "list_price double")
+    got = {(r.rule, r.column_name): r.violations for r in star_violations(customer, product, fact).collect()}
+    assert got == {("primary_key", "t_customer.customer_id"): 1, ("primary_key", "t_transaction.transaction_id"): 1,
+                   ("not_null", "transaction_date"): 1, ("not_null", "order_status"): 1,
+                   ("not_null", "list_price"): 1, ("foreign_key", "product_id"): 1, ("foreign_key", "customer_id"): 1}
