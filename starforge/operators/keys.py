@@ -18,6 +18,7 @@ from starforge.operators.materialize import materialize
 
 _PID = "__sf_pid"
 _POS = "__sf_pos"
+_TIE = "__sf_tie"
 
 
 def ascending_nulls_last(columns: Sequence[str | Column]) -> list[Column]:
@@ -38,10 +39,14 @@ def assign_surrogate_keys(
     numbering is the same under any input partitioning.
     """
     spark = df.sparkSession
-    orders = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order_by]
+    # Rows equal on the whole order are interchangeable. A random last key lets the range
+    # partitioner split a long run of them (say a third of the table) across tasks; it is
+    # fixed once the tagged rows are materialised below.
+    orders = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order_by] + [F.col(_TIE).asc()]
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
-        df.repartitionByRange(n, *orders)
+        df.withColumn(_TIE, F.rand(17))
+        .repartitionByRange(n, *orders)
         .sortWithinPartitions(*orders)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
@@ -58,7 +63,7 @@ def assign_surrogate_keys(
     return (
         tagged.join(F.broadcast(offsets), _PID)
         .withColumn(name, (start_col + F.col("__sf_before") + F.col(_POS)).cast("long"))
-        .drop(_PID, _POS, "__sf_before")
+        .drop(_PID, _POS, _TIE, "__sf_before")
     )
 
 

@@ -112,19 +112,32 @@ def union_all(a: DataFrame, b: DataFrame) -> DataFrame:
     return a.union(b)
 
 
+def _sides(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows of ``a`` and ``b`` (matched by position) with flags for where they occur.
+
+    One grouped aggregate over all columns: rows are deduplicated map-side before the
+    single shuffle, and grouping treats NULLs as equal, as set operations do.
+    """
+    cols = a.columns
+    b = b.toDF(*cols)
+    flagged = (a.select(*cols, F.lit(True).alias("__sf_a"), F.lit(False).alias("__sf_b"))
+               .unionByName(b.select(*cols, F.lit(False).alias("__sf_a"), F.lit(True).alias("__sf_b"))))
+    return flagged.groupBy(*cols).agg(F.max("__sf_a").alias("__sf_a"), F.max("__sf_b").alias("__sf_b"))
+
+
 def except_union_chain(a: DataFrame, b: DataFrame) -> DataFrame:
     """``a EXCEPT b UNION ALL b EXCEPT a`` evaluated left to right, as SQL without parentheses.
 
     ((a - b) ∪ b) - a keeps no row of a, so it equals the distinct rows of b missing from
-    a; that reduced form is what runs, one anti join instead of three set operations.
+    a; that reduced form is what runs, as one grouped aggregate.
     """
-    return b.subtract(a)
+    return _sides(a, b).where(~F.col("__sf_a") & F.col("__sf_b")).select(*a.columns)
 
 
 def symmetric_difference(source: DataFrame, target: DataFrame, side: str = "side") -> DataFrame:
     """Two-way distinct difference tagged 'source_only' or 'target_only'; NULL equals NULL."""
     target = target.select(*source.columns)
-    return (
-        source.subtract(target).select(F.lit("source_only").alias(side), *source.columns)
-        .unionByName(target.subtract(source).select(F.lit("target_only").alias(side), *source.columns))
-    )
+    g = _sides(source, target)
+    tag = F.when(F.col("__sf_a") & ~F.col("__sf_b"), F.lit("source_only")).when(
+        ~F.col("__sf_a") & F.col("__sf_b"), F.lit("target_only"))
+    return g.select(tag.alias(side), *source.columns).where(F.col(side).isNotNull())

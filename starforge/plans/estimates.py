@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import parse_price
-from starforge.operators.materialize import materialize
 
 
 def approx_distinct_customers_by_state(raw_customer: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -49,16 +48,20 @@ def heavy_hitter_customers(raw_transaction: DataFrame, share: float = 0.01) -> D
 def sample_by_status(raw_transaction: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each row with probability ``fraction``, and one row of any stratum left empty.
 
-    Strata are order_status texts, NULL its own. The row with the smallest draw of a
-    stratum is always kept, so a stratum never comes back empty and no row is kept
-    twice. Draws come from a seeded generator: the same input layout gives the same
-    sample.
+    Strata are order_status texts, NULL its own. Kept rows are a plain filter on a seeded
+    draw, with no shuffle. A stratum whose smallest draw is not below ``fraction`` kept no
+    row; its smallest-draw row is added from a grouped ``min_by`` (partial aggregation, so
+    a stratum holding most rows costs one row per task). No row is kept twice. Draws are
+    seeded per partition: the same input layout gives the same sample.
     """
-    drawn = materialize(raw_transaction.withColumn("__sf_u", F.rand(seed)), "sample")
-    floor = drawn.groupBy(F.col("order_status").alias("__sf_s")).agg(F.min("__sf_u").alias("__sf_min"))
-    joined = drawn.join(floor, drawn["order_status"].eqNullSafe(floor["__sf_s"]))
-    kept = joined.where((F.col("__sf_u") < fraction) | (F.col("__sf_u") == F.col("__sf_min")))
-    return kept.select(*raw_transaction.columns)
+    cols = raw_transaction.columns
+    drawn = raw_transaction.withColumn("__sf_u", F.rand(seed))
+    kept = drawn.where(F.col("__sf_u") < fraction).select(*cols)
+    floor = drawn.groupBy("order_status").agg(
+        F.min("__sf_u").alias("__sf_min"),
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("__sf_u")).alias("__sf_row"))
+    added = floor.where(F.col("__sf_min") >= fraction).select("__sf_row.*")
+    return kept.unionByName(added)
 
 
 def find_duplicate_exports(source_files: DataFrame) -> DataFrame:

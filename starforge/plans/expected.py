@@ -291,3 +291,179 @@ UNION ALL
 SELECT CAST((SELECT coalesce(max(customer_id), 0) FROM t_customer) + row_number() OVER (ORDER BY id) AS BIGINT),
        id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
 FROM fresh"""
+
+
+def _dtext(x: str) -> str:
+    """Shortest round-trip text of a double, without a trailing '.0'."""
+    return f"regexp_replace(CAST({x} AS VARCHAR), '\\.0$', '')"
+
+
+CONVERTED_SALES = f"""
+SELECT transaction_id, product_id, customer_id, {_date('transaction_date')} AS transaction_date,
+       {_flag('online_order')} AS online_order, order_status, brand, product_line, product_class, product_size,
+       {_price('list_price')} AS list_price, {_price('standard_cost')} AS standard_cost,
+       CASE WHEN NOT {_date_ok('transaction_date')} THEN 'transaction_date'
+            WHEN NOT {_flag_ok('online_order')} THEN 'online_order'
+            WHEN NOT {_price_ok('list_price')} THEN 'list_price'
+            WHEN NOT {_price_ok('standard_cost')} THEN 'standard_cost' END AS error
+FROM raw_transaction"""
+
+CONVERTED_CUSTOMERS = f"""
+SELECT customer_id, first_name, last_name, gender, {_date('dob')} AS dob, job_title, job_industry_category,
+       wealth_segment, deceased_indicator, owns_car, address, postcode, state, country,
+       {_int('property_valuation')} AS property_valuation,
+       CASE WHEN NOT {_date_ok('dob')} THEN 'dob'
+            WHEN NOT {_int_ok('property_valuation')} THEN 'property_valuation' END AS error
+FROM raw_customer"""
+
+# Declared target widths and the sheet column each is loaded from.
+_WIDTHS = [
+    ("t_customer", "customer_id_old", 10, "raw_customer", "customer_id"),
+    ("t_customer", "first_name", 50, "raw_customer", "first_name"),
+    ("t_customer", "last_name", 50, "raw_customer", "last_name"),
+    ("t_customer", "gender", 10, "raw_customer", "gender"),
+    ("t_customer", "job_title", 100, "raw_customer", "job_title"),
+    ("t_customer", "job_industry_category", 50, "raw_customer", "job_industry_category"),
+    ("t_customer", "wealth_segment", 50, "raw_customer", "wealth_segment"),
+    ("t_customer", "deceased_indicator", 1, "raw_customer", "deceased_indicator"),
+    ("t_customer", "owns_car", 3, "raw_customer", "owns_car"),
+    ("t_customer", "address", 100, "raw_customer", "address"),
+    ("t_customer", "postcode", 4, "raw_customer", "postcode"),
+    ("t_customer", "state", 50, "raw_customer", "state"),
+    ("t_customer", "country", 20, "raw_customer", "country"),
+    ("t_product", "product_id_old", 10, "raw_transaction", "product_id"),
+    ("t_product", "brand", 100, "raw_transaction", "brand"),
+    ("t_product", "product_line", 100, "raw_transaction", "product_line"),
+    ("t_product", "product_class", 100, "raw_transaction", "product_class"),
+    ("t_product", "product_size", 50, "raw_transaction", "product_size"),
+    ("t_transaction", "transaction_id_old", 10, "raw_transaction", "transaction_id"),
+    ("t_transaction", "order_status", 50, "raw_transaction", "order_status"),
+]
+
+LENGTH_VIOLATIONS = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({w} AS INTEGER) AS width, "
+    f"CAST(count_if(length(rtrim({src})) > {w}) AS BIGINT) AS violations FROM {sheet}"
+    for t, c, w, sheet, src in _WIDTHS)
+
+COLUMN_PROFILES = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, column_name, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count_if(value IS NULL) AS BIGINT) AS nulls,
+       CAST(count_if(regexp_full_match(value, '\\s*')) AS BIGINT) AS blanks,
+       CAST(count(DISTINCT value) AS BIGINT) AS distinct_values, CAST(max(length(value)) AS INTEGER) AS max_length
+FROM (FROM {t} UNPIVOT INCLUDE NULLS (value FOR column_name IN ({', '.join(cols)}))) GROUP BY column_name"""
+    for t, cols in (("raw_customer", _CUSTOMER), ("raw_transaction", _TRANSACTION)))
+
+_CUSTOMER_TEXT = ", ".join(_CUSTOMER[1:])
+
+CUSTOMER_TEXT_CHECK = f"""WITH {_customer_dim_ctes()}
+SELECT customer_id_old AS customer_id, {_CUSTOMER_TEXT.replace('property_valuation', 'CAST(property_valuation AS VARCHAR) AS property_valuation')}
+FROM t_customer
+EXCEPT
+SELECT customer_id, {_CUSTOMER_TEXT.replace('dob', _date('dob') + ' AS dob')}
+FROM raw_customer WHERE {_date_ok('dob')}"""
+
+CUSTOMERS_TWO_WAY = f"""WITH {_customer_dim_ctes()},
+src AS (SELECT customer_id, {_CUSTOMER_TEXT.replace('dob', _date('dob') + ' AS dob').replace(
+    'property_valuation', _int('property_valuation') + ' AS property_valuation')} FROM raw_customer),
+tgt AS (SELECT customer_id_old AS customer_id, {_CUSTOMER_TEXT} FROM t_customer)
+SELECT 'source_only' AS side, * FROM (SELECT * FROM src EXCEPT SELECT * FROM tgt)
+UNION ALL
+SELECT 'target_only' AS side, * FROM (SELECT * FROM tgt EXCEPT SELECT * FROM src)"""
+
+_STAR_SOURCE = """SELECT t.transaction_id_old AS transaction_id, c.customer_id_old AS customer_id,
+       p.product_id_old AS product_id, p.brand, p.product_line, p.product_class, p.product_size,
+       t.transaction_date, t.online_order, t.order_status, t.list_price, t.standard_cost
+FROM t_transaction t JOIN t_product p ON t.product_id = p.product_id JOIN t_customer c ON t.customer_id = c.customer_id"""
+
+TRANSACTIONS_TWO_WAY = f"""{_STAR_CTES},
+src AS (SELECT transaction_id, customer_id, product_id, brand, product_line, product_class, product_size,
+               {_date('transaction_date')} AS transaction_date, {_flag('online_order')} AS online_order,
+               order_status, {_price('list_price')} AS list_price, {_price('standard_cost')} AS standard_cost
+        FROM raw_transaction),
+tgt AS ({_STAR_SOURCE})
+SELECT 'source_only' AS side, * FROM (SELECT * FROM src EXCEPT SELECT * FROM tgt)
+UNION ALL
+SELECT 'target_only' AS side, * FROM (SELECT * FROM tgt EXCEPT SELECT * FROM src)"""
+
+_CANON = """(CASE WHEN {x} IS NULL OR NOT regexp_full_match(trim({x}), '{re}') THEN NULL ELSE
+       (CASE WHEN starts_with(trim({x}), '-') THEN '-' ELSE '' END)
+       || coalesce(nullif(ltrim(regexp_extract(trim({x}), '^[+-]?([0-9]*)', 1), '0'), ''), '0')
+       || (CASE WHEN regexp_extract(trim({x}), '\\.([0-9]*)$', 1) <> ''
+                THEN '.' || regexp_extract(trim({x}), '\\.([0-9]*)$', 1) ELSE '' END) END)"""
+
+TEXT_FORM_SALES_CHECK = f"""{_STAR_CTES},
+loaded AS (SELECT transaction_id, customer_id, product_id, strftime(transaction_date, '%Y-%m-%d') AS transaction_date,
+                  CAST(online_order AS VARCHAR) AS online_order, order_status,
+                  {_dtext('list_price')} AS list_price, {_dtext('standard_cost')} AS standard_cost
+           FROM ({_STAR_SOURCE})),
+raw AS (SELECT transaction_id, customer_id, product_id, strftime({_date('transaction_date')}, '%Y-%m-%d'),
+               lower(nullif(online_order, '')), order_status,
+               {_CANON.format(x="nullif(list_price, '')", re=_PRICE_RE)},
+               {_CANON.format(x="nullif(standard_cost, '')", re=_PRICE_RE)}
+        FROM raw_transaction
+        WHERE {_date_ok('transaction_date')} AND {_price_ok('list_price')} AND {_price_ok('standard_cost')})
+SELECT * FROM loaded EXCEPT SELECT * FROM raw"""
+
+SHORTEST_PRICE_TEXT = f"""
+SELECT value, {_dtext('value')} AS text FROM (
+  SELECT DISTINCT {_price('v')} AS value FROM (
+    SELECT list_price AS v FROM raw_transaction UNION ALL SELECT standard_cost FROM raw_transaction))
+WHERE value IS NOT NULL"""
+
+HEAVY_HITTERS = """
+SELECT customer_id, count(*) AS row_count FROM raw_transaction GROUP BY customer_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM raw_transaction)"""
+
+DUPLICATE_FILES = """
+SELECT f.file_id, f.file_name, min(g.file_id) AS same_as
+FROM source_files f JOIN source_files g ON f.content = g.content AND g.file_id < f.file_id
+GROUP BY f.file_id, f.file_name"""
+
+LATEST_VERSIONS = f"""
+WITH cands AS (SELECT {_TCOLS}, CAST(NULL AS TIMESTAMPTZ) AS extracted_at FROM raw_transaction
+               UNION ALL SELECT {_TCOLS}, extracted_at FROM raw_transaction_next)
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id
+                               ORDER BY extracted_at DESC NULLS LAST, {_nl(_TRANSACTION[1:])}) AS rn
+  FROM cands WHERE transaction_id IS NOT NULL) WHERE rn = 1"""
+
+SALES_PER_MONTH = f"""{_STAR_CTES}
+SELECT strftime(transaction_date, '%Y-%m') AS month, count(*) AS row_count FROM t_transaction GROUP BY 1"""
+
+STRICT_LOAD_VIOLATIONS = f"""WITH {_customer_dim_ctes()},{_PRODUCT_DIM_CTE},
+cand AS (SELECT r.* FROM raw_transaction r JOIN t_product p ON {_PRODUCT_MATCH}
+         JOIN t_customer c ON r.customer_id = c.customer_id_old),
+v AS (
+  SELECT 'conversion' AS rule, 'transaction_date' AS column_name, count_if(NOT {_date_ok('transaction_date')}) AS n FROM cand
+  UNION ALL SELECT 'conversion', 'online_order', count_if(NOT {_flag_ok('online_order')}) FROM cand
+  UNION ALL SELECT 'conversion', 'list_price', count_if(NOT {_price_ok('list_price')}) FROM cand
+  UNION ALL SELECT 'conversion', 'standard_cost', count_if(NOT {_price_ok('standard_cost')}) FROM cand
+  UNION ALL SELECT 'not_null', 'transaction_date', count_if({_blank('transaction_date')}) FROM cand
+  UNION ALL SELECT 'not_null', 'order_status', count_if(order_status IS NULL) FROM cand
+  UNION ALL SELECT 'not_null', 'list_price', count_if({_blank('list_price')}) FROM cand
+  UNION ALL SELECT 'length', 'transaction_id_old', count_if(length(rtrim(transaction_id)) > 10) FROM cand
+  UNION ALL SELECT 'length', 'order_status', count_if(length(rtrim(order_status)) > 50) FROM cand)
+SELECT rule, column_name, CAST(n AS BIGINT) AS violations FROM v WHERE n > 0"""
+
+LOAD_REPORT = f"""{_STAR_CTES}
+SELECT 't_customer' AS table_name, (SELECT count(*) FROM t_customer) AS rows_loaded,
+       (SELECT count(*) FROM raw_customer) AS source_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT first_name, last_name, dob FROM raw_customer)) AS source_distinct,
+       (SELECT count(*) FROM raw_customer WHERE NOT ({_date_ok('dob')} AND {_int_ok('property_valuation')}))
+         AS rows_quarantined
+UNION ALL
+SELECT 't_product', (SELECT count(*) FROM t_product), (SELECT count(*) FROM raw_transaction),
+       (SELECT count(*) FROM (SELECT DISTINCT {', '.join(_PRODUCT)} FROM raw_transaction)), 0
+UNION ALL
+SELECT 't_transaction', (SELECT count(*) FROM t_transaction), (SELECT count(*) FROM raw_transaction),
+       (SELECT count(*) FROM (SELECT DISTINCT transaction_id FROM raw_transaction)),
+       (SELECT count(*) FROM (SELECT r.*, {_REASON} AS reason FROM raw_transaction r) WHERE reason IS NOT NULL)"""
+
+PRODUCT_KEY_DRIFT = f"""
+WITH before AS (SELECT DISTINCT {', '.join(_PRODUCT)} FROM raw_transaction),
+fresh AS (SELECT DISTINCT {', '.join(_PRODUCT)} FROM raw_transaction_next
+          EXCEPT SELECT {', '.join(_PRODUCT)} FROM before)
+SELECT f.product_id, b.tuples_before, f.new_tuples
+FROM (SELECT product_id, count(*) AS new_tuples FROM fresh GROUP BY product_id) f
+JOIN (SELECT product_id, count(*) AS tuples_before FROM before GROUP BY product_id) b
+  ON f.product_id IS NOT DISTINCT FROM b.product_id"""

@@ -205,3 +205,32 @@ def resolve_late_customers(raw_customer: DataFrame, raw_customer_next: DataFrame
     fresh = after.where(F.col("customer_id") > top).select("customer_id", "customer_id_old")
     return dropped.join(fresh, dropped["customer_id"] == fresh["customer_id_old"]).select(
         "transaction_id", "customer_id_old", fresh["customer_id"])
+
+
+def product_key_drift(raw_transaction: DataFrame, raw_transaction_next: DataFrame) -> DataFrame:
+    """Source product ids of the first sheet that the later extract sends with new
+    attribute tuples: (product_id, tuples_before, new_tuples).
+
+    Each new tuple becomes a new product on merge, so drift shows where the source id
+    alone would have silently changed a product's attributes.
+    """
+    before = raw_transaction.select(*PRODUCT_KEY).distinct()
+    after = raw_transaction_next.select(*PRODUCT_KEY).distinct()
+    fresh = after.join(before, null_safe_equal_all([after[c] for c in PRODUCT_KEY], [before[c] for c in PRODUCT_KEY]),
+                       "left_anti")
+    known = before.groupBy("product_id").agg(F.count(F.lit(1)).alias("tuples_before"))
+    drift = fresh.groupBy("product_id").agg(F.count(F.lit(1)).alias("new_tuples"))
+    return drift.join(known, drift["product_id"].eqNullSafe(known["product_id"])).select(
+        drift["product_id"], "tuples_before", "new_tuples")
+
+
+def customer_versions_dimension(raw_customer: DataFrame, raw_customer_next: DataFrame) -> DataFrame:
+    """A type-2 customer dimension: one surrogate per version of a source customer.
+
+    Versions come from ``customer_history``; surrogates are dense, in (source id text,
+    version) order, so a rerun gives the same keys. Sales join it on the source id and
+    ``valid_from <= extraction time < valid_to`` to get the attributes valid then.
+    """
+    history = customer_history(raw_customer, raw_customer_next)
+    keyed = assign_surrogate_keys(history, "customer_version_key", ["customer_id", "version"])
+    return keyed.select("customer_version_key", *history.columns)

@@ -240,22 +240,20 @@ def quarantine_transactions(raw_transaction: DataFrame, customer_dim: DataFrame)
     and conversions cause drops.
     """
     known = customer_dim.select(F.col("customer_id_old").alias("__sf_known")).distinct()
-    unmatched = raw_transaction.join(known, F.col("customer_id") == F.col("__sf_known"), "left_anti")
-    matched = raw_transaction.join(known, F.col("customer_id") == F.col("__sf_known"), "left_semi")
-    conversion_reason = (
-        F.when(~date_is_valid("transaction_date"), F.lit("bad_date"))
+    # One left join to the distinct known ids: no row is multiplied, and a missing match
+    # marks an unknown (or NULL) customer.
+    flagged = raw_transaction.join(known, F.col("customer_id") == F.col("__sf_known"), "left")
+    reason = (
+        F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
+        .when(F.col("__sf_known").isNull(), F.lit("unknown_customer"))
+        .when(~date_is_valid("transaction_date"), F.lit("bad_date"))
         .when(is_blank("transaction_date"), F.lit("missing_date"))
         .when(~flag_is_valid("online_order"), F.lit("bad_flag"))
         .when(~price_is_valid("list_price"), F.lit("bad_list_price"))
         .when(is_blank("list_price"), F.lit("missing_list_price"))
         .when(~price_is_valid("standard_cost"), F.lit("bad_standard_cost"))
     )
-    customer_reason = F.when(F.col("customer_id").isNull(), F.lit("null_customer")).otherwise(F.lit("unknown_customer"))
-    return (
-        unmatched.select(*TRANSACTION_COLUMNS, customer_reason.alias("reason"))
-        .unionByName(matched.select(*TRANSACTION_COLUMNS, conversion_reason.alias("reason"))
-                     .where(F.col("reason").isNotNull()))
-    )
+    return flagged.select(*TRANSACTION_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------------------- the star

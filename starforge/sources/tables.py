@@ -71,11 +71,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``read_sheet`` followed by ``spread``."""
-    return spread(read_sheet(spark, folder, name))
-
-
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Strip and lower-case column names; inner spaces and values are untouched.
 

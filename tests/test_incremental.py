@@ -105,3 +105,13 @@ def test_fact_merge_is_idempotent_and_keeps_keys_unique(spark, small_dir):
     assert sorted(map(tuple, again.collect()), key=str) == sorted(map(tuple, merged.collect()), key=str)
     keys = [r.transaction_id for r in merged.collect()]
     assert len(keys) == len(set(keys))
+
+
+def test_versioned_dimension_keys_every_version_once(spark, small_dir):
+    s = _sheets(spark, small_dir)
+    dim = I.customer_versions_dimension(s["raw_customer"], s["raw_customer_next"]).collect()
+    hist = I.customer_history(s["raw_customer"], s["raw_customer_next"]).count()
+    keys = sorted(r.customer_version_key for r in dim)
+    assert keys == list(range(1, hist + 1))
+    ordered = sorted(dim, key=lambda r: r.customer_version_key)
+    assert [(r.customer_id, r.version) for r in ordered] == sorted((r.customer_id, r.version) for r in dim)
