@@ -7,6 +7,8 @@ import os
 import re
 
 import pandas as pd
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from starforge.jobs import incremental, ingest, streams
 
@@ -52,3 +54,33 @@ def test_stream_daily_sales_matches_brute_force(spark, small_dir, tmp_path):
                 for d, g in v.groupby("d")}
     got = streams.stream_daily_sales(spark, small_dir, output_dir=str(tmp_path / "s")).collect()
     assert {r.transaction_date: (r.sales, round(r.amount, 6), r.late_rows) for r in got} == expected
+
+
+def _split_extract(spark, small_dir, target, order):
+    """Copy the later extract into several files, one micro-batch each, in the given order."""
+    import time
+    next_rows = spark.read.parquet(os.path.join(small_dir, "raw_transaction_next.parquet"))
+    ranked = next_rows.withColumn("__part", F.ntile(4).over(Window.orderBy("extracted_at", "transaction_id")))
+    folder = os.path.join(target, "raw_transaction_next.parquet")
+    os.makedirs(folder)
+    for k in order:
+        part = ranked.where(F.col("__part") == k).drop("__part").toPandas()
+        part.to_parquet(os.path.join(folder, f"part-{k}.parquet"), index=False)
+        time.sleep(1.1)
+    for name in ("raw_customer", "raw_customer_next", "raw_transaction"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
+    return target
+
+
+def test_stream_in_several_batches_out_of_order_equals_batch_merge(spark, small_dir, tmp_path):
+    src = _split_extract(spark, small_dir, str(tmp_path / "src"), order=[3, 1, 4, 2])
+    streamed = streams.stream_transaction_upserts(spark, src, output_dir=str(tmp_path / "s"))
+    batch = incremental.merge_transactions(spark, small_dir, output_dir=str(tmp_path / "b"))
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
+def test_daily_sales_in_several_batches_equals_one_batch(spark, small_dir, tmp_path):
+    src = _split_extract(spark, small_dir, str(tmp_path / "src"), order=[1, 2, 3, 4])
+    several = streams.stream_daily_sales(spark, src, output_dir=str(tmp_path / "a")).collect()
+    one = streams.stream_daily_sales(spark, small_dir, output_dir=str(tmp_path / "b")).collect()
+    assert sorted(map(tuple, several), key=str) == sorted(map(tuple, one), key=str)
