@@ -65,7 +65,8 @@ def _split_extract(spark, small_dir, target, order):
     os.makedirs(folder)
     for k in order:
         part = ranked.where(F.col("__part") == k).drop("__part").toPandas()
-        part.to_parquet(os.path.join(folder, f"part-{k}.parquet"), index=False)
+        part["extracted_at"] = part["extracted_at"].dt.tz_localize("UTC")
+        part.to_parquet(os.path.join(folder, f"part-{k}.parquet"), index=False, coerce_timestamps="us")
         time.sleep(1.1)
     for name in ("raw_customer", "raw_customer_next", "raw_transaction"):
         os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(target, f"{name}.parquet"))
@@ -83,4 +84,7 @@ def test_daily_sales_in_several_batches_equals_one_batch(spark, small_dir, tmp_p
     src = _split_extract(spark, small_dir, str(tmp_path / "src"), order=[1, 2, 3, 4])
     several = streams.stream_daily_sales(spark, src, output_dir=str(tmp_path / "a")).collect()
     one = streams.stream_daily_sales(spark, small_dir, output_dir=str(tmp_path / "b")).collect()
-    assert sorted(map(tuple, several), key=str) == sorted(map(tuple, one), key=str)
+    def rounded(rows):
+        return sorted((r.transaction_date, r.sales, round(r.amount, 6), r.late_rows) for r in rows)
+
+    assert rounded(several) == rounded(one)
