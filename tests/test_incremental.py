@@ -115,3 +115,70 @@ def test_versioned_dimension_keys_every_version_once(spark, small_dir):
     assert keys == list(range(1, hist + 1))
     ordered = sorted(dim, key=lambda r: r.customer_version_key)
     assert [(r.customer_id, r.version) for r in ordered] == sorted((r.customer_id, r.version) for r in dim)
+
+
+def _sorted_nulls_last(rows, key):
+    return sorted(rows, key=lambda r: _asc(key(r)))
+
+
+def _convertible(row):
+    import re as _re
+    dob, pv = row["dob"], row["property_valuation"]
+    ok_dob = dob is None or dob.strip(" ") == "" or _py_date(dob) is not None
+    ok_pv = pv is None or (_re.fullmatch(r"[+-]?[0-9]+", pv.strip(" ")) is not None
+                           and -2**31 <= int(pv.strip(" ")) < 2**31)
+    return ok_dob and ok_pv
+
+
+def _py_date(text):
+    import datetime as _dt
+    import re as _re
+    if text is None or text.strip(" ") == "":
+        return None
+    m = _re.fullmatch(r"(?s)([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( .*)?", text.strip(" "))
+    try:
+        return _dt.date(int(m[1]), int(m[2]), int(m[3])) if m else None
+    except ValueError:
+        return None
+
+
+def test_customer_upsert_matches_brute_force(spark, small_dir):
+    raw = pd.read_parquet(os.path.join(small_dir, "raw_customer.parquet"))
+    raw = [r for r in raw.astype(object).where(raw.notna(), None).to_dict("records") if _convertible(r)]
+    people = {}
+    for r in raw:
+        people.setdefault((r["first_name"], r["last_name"], r["dob"]), []).append(r)
+    order = ["customer_id"] + [c for c in CUSTOMER_COLUMNS if c not in ("customer_id", "first_name", "last_name", "dob")]
+    survivors = [min(g, key=lambda r: _asc([r[c] for c in order])) for g in people.values()]
+    survivors = _sorted_nulls_last(survivors, lambda r: [r[c] for c in CUSTOMER_COLUMNS])
+    dim = [dict(r, key=i + 1) for i, r in enumerate(survivors)]
+    dim.append(dict({c: None for c in CUSTOMER_COLUMNS}, customer_id="5034", key=len(dim) + 1))
+    nxt = pd.read_parquet(os.path.join(small_dir, "raw_customer_next.parquet"))
+    nxt = [r for r in nxt.astype(object).where(nxt.notna(), None).to_dict("records")
+           if _convertible(r) and r["customer_id"] is not None]
+    latest = {}
+    for r in nxt:
+        k = (-r["extracted_at"].value,) + _asc([r[c] for c in CUSTOMER_COLUMNS[1:]])
+        if r["customer_id"] not in latest or k < latest[r["customer_id"]][0]:
+            latest[r["customer_id"]] = (k, r)
+    for d in dim:
+        if d["customer_id"] in latest:
+            d.update({c: latest[d["customer_id"]][1][c] for c in CUSTOMER_COLUMNS[1:]})
+    known_ids = {d["customer_id"] for d in dim}
+    persons = {(d["first_name"], d["last_name"], d["dob"]) for d in dim}
+    fresh = {}
+    for cid in sorted(i for i in latest if i not in known_ids):
+        r = latest[cid][1]
+        p = (r["first_name"], r["last_name"], r["dob"])
+        if p not in persons and p not in fresh:
+            fresh[p] = r
+    top = max(d["key"] for d in dim)
+    for i, r in enumerate(sorted(fresh.values(), key=lambda r: r["customer_id"])):
+        dim.append(dict({c: r[c] for c in CUSTOMER_COLUMNS}, key=top + 1 + i))
+    expected = {(d["key"], d["customer_id"], d["first_name"], d["last_name"], _py_date(d["dob"]),
+                 d["wealth_segment"], d["address"],
+                 None if d["property_valuation"] is None else int(d["property_valuation"].strip(" "))) for d in dim}
+    s = _sheets(spark, small_dir)
+    got = {(r.customer_id, r.customer_id_old, r.first_name, r.last_name, r.dob, r.wealth_segment, r.address,
+            r.property_valuation) for r in I.upsert_customers(s["raw_customer"], s["raw_customer_next"]).collect()}
+    assert got == expected
