@@ -8,10 +8,9 @@ import zipfile
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from starforge.sources.decoders import csv_records, decode_csv, workbook_sheets
-from starforge.sources.exports import decode_exports, header_cells, rejected_records, stage_sheet
+from starforge.sources.exports import decode_exports, header_cells, stage_sheet
 from starforge.spec import TRANSACTION_COLUMNS
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from starforge.operators import constraints as K
 from starforge.operators.components import connected_components, star_edges
