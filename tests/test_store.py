@@ -46,3 +46,44 @@ def test_restarted_normalisation_gives_identical_tables(spark, small_dir, tmp_pa
     second = {r.table_name: r.row_count for r in restart_normalize(spark, small_dir, output_dir=out).collect()}
     after = {t: sorted(map(tuple, store.read(t).collect()), key=str) for t in ("t_customer", "t_transaction")}
     assert first == second and before == after
+
+
+def _clean_sheets(folder):
+    """Write a small, fully valid pair of sheets (made up for the test)."""
+    import os
+
+    import pandas as pd
+    from starforge.spec import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
+    os.makedirs(folder)
+    cust = pd.DataFrame([["1", "Ann", "Lee", "F", "1980-02-25"] + ["x"] * 9 + ["7"],
+                         ["2", "Bo", "Ray", "M", "1975-12-01"] + ["y"] * 9 + ["3"]], columns=CUSTOMER_COLUMNS)
+    sales = pd.DataFrame([["10", "5", "1", "2017-02-25", "True", "Approved", "Acme", "Road", "high", "small",
+                           "71.49", "53.62"],
+                          ["11", "5", "2", "2017-03-01", "no", "Approved", "Acme", "Road", "high", "small",
+                           "12.50", ""]], columns=TRANSACTION_COLUMNS)
+    cust.to_parquet(os.path.join(folder, "raw_customer.parquet"), index=False)
+    sales.to_parquet(os.path.join(folder, "raw_transaction.parquet"), index=False)
+    return folder
+
+
+def test_checked_insert_appends_when_nothing_breaks_and_keeps_the_table_otherwise(spark, small_dir, tmp_path):
+    from starforge.jobs.normalise import checked_insert_transactions
+    src = _clean_sheets(str(tmp_path / "clean"))
+    out = str(tmp_path / "out")
+    assert checked_insert_transactions(spark, src, stub_ids=(), output_dir=out).count() == 0
+    store = TableStore(spark, out)
+    first = sorted((r.transaction_id, r.transaction_id_old) for r in store.read("t_transaction").collect())
+    assert first == [(1, "10"), (2, "11")]
+    assert checked_insert_transactions(spark, src, stub_ids=(), output_dir=out).count() == 0
+    second = sorted((r.transaction_id, r.transaction_id_old) for r in TableStore(spark, out).read("t_transaction").collect())
+    assert second == [(1, "10"), (2, "11"), (3, "10"), (4, "11")]
+    # A load with violations (the shared sheets hold bad dates) leaves the table as it was.
+    bad = str(tmp_path / "bad")
+    import os
+    import shutil
+    os.makedirs(bad)
+    for name in ("raw_customer", "raw_transaction"):
+        shutil.copy(os.path.join(small_dir, f"{name}.parquet"), os.path.join(bad, f"{name}.parquet"))
+    assert checked_insert_transactions(spark, bad, output_dir=out).count() > 0
+    third = sorted((r.transaction_id, r.transaction_id_old) for r in TableStore(spark, out).read("t_transaction").collect())
+    assert third == second
