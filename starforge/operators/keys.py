@@ -38,15 +38,16 @@ def assign_surrogate_keys(
     tie on the whole order are interchangeable, so list every column that can differ. The
     numbering is the same under any input partitioning.
     """
-    spark = df.sparkSession
     # Rows equal on the whole order are interchangeable. A random last key lets the range
     # partitioner split a long run of them (say a third of the table) across tasks; it is
     # fixed once the tagged rows are materialised below.
     orders = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order_by] + [F.col(_TIE).asc()]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    drawn = df.withColumn(_TIE, F.rand(17))
+    # Without an explicit count, adaptive execution may merge neighbouring ranges of a small
+    # input; merged ranges stay contiguous, so partition ids still follow the order.
+    ranged = drawn.repartitionByRange(num_partitions, *orders) if num_partitions else drawn.repartitionByRange(*orders)
     tagged = (
-        df.withColumn(_TIE, F.rand(17))
-        .repartitionByRange(n, *orders)
+        ranged
         .sortWithinPartitions(*orders)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))

@@ -13,12 +13,12 @@ from starforge.operators.ordered import max_before
 from starforge.operators.relational import distinct_on, except_union_chain, symmetric_difference
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 7])
-def test_keys_are_dense_and_follow_the_order_under_any_partitioning(spark, partitions):
+@pytest.mark.parametrize("partitions,ranges", [(1, 2), (3, 4), (7, 8), (5, None)])
+def test_keys_are_dense_and_follow_the_order_under_any_partitioning(spark, partitions, ranges):
     rnd = random.Random(partitions)
     values = [(rnd.choice(["a", "b", None, "", "ä", "10", "9"]), rnd.randint(0, 5)) for _ in range(300)]
     df = spark.createDataFrame(values, "k string, n int").repartition(partitions)
-    got = assign_surrogate_keys(df, "key", ["k", "n"], num_partitions=partitions + 1).collect()
+    got = assign_surrogate_keys(df, "key", ["k", "n"], num_partitions=ranges).collect()
     ordered = sorted(values, key=lambda r: (r[0] is None, r[0] or "", r[1]))
     by_key = sorted(got, key=lambda r: r.key)
     assert [r.key for r in by_key] == list(range(1, 301))
