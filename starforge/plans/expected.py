@@ -467,3 +467,22 @@ SELECT f.product_id, b.tuples_before, f.new_tuples
 FROM (SELECT product_id, count(*) AS new_tuples FROM fresh GROUP BY product_id) f
 JOIN (SELECT product_id, count(*) AS tuples_before FROM before GROUP BY product_id) b
   ON f.product_id IS NOT DISTINCT FROM b.product_id"""
+
+_ATTRS14 = _CUSTOMER[1:]
+_CHANGED = " OR ".join(f"lag({c}) OVER w IS DISTINCT FROM {c}" for c in _ATTRS14)
+
+CUSTOMER_HISTORY = f"""
+WITH first AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY {_nl(_ATTRS14)}) AS rn
+    FROM raw_customer WHERE customer_id IS NOT NULL) WHERE rn = 1),
+cands AS (SELECT {_CCOLS}, CAST(NULL AS TIMESTAMPTZ) AS valid_from FROM first
+          UNION ALL
+          SELECT {_CCOLS}, extracted_at FROM raw_customer_next WHERE customer_id IS NOT NULL),
+flagged AS (SELECT *, (row_number() OVER w = 1 OR {_CHANGED}) AS starts
+            FROM cands WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST, {_nl(_ATTRS14)})),
+versions AS (SELECT * FROM flagged WHERE starts)
+SELECT customer_id,
+       CAST(row_number() OVER v AS INTEGER) AS version, valid_from,
+       lead(valid_from) OVER v AS valid_to, lead(valid_from) OVER v IS NULL AS is_current, {', '.join(_ATTRS14)}
+FROM versions WINDOW v AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST, {_nl(_ATTRS14)})"""

@@ -5,6 +5,12 @@ sale date among rows with a strictly earlier ``extracted_at``. Late rows are cou
 per date but not added to the totals. The state (totals per date, greatest date so
 far and the last applied micro-batch) is published with each batch; a replayed batch is
 recognised by its id and skipped, so a restart neither loses nor repeats rows.
+
+Spark's own watermark is not used for the lateness rule: it advances once per
+micro-batch, so whether a row counts as late would depend on how rows happen to be
+batched. Here a row's limit comes from the rows extracted strictly before it (a running
+maximum along ``extracted_at``, computed in parallel), so the totals are the same for
+any batching of an in-order stream.
 """
 
 from __future__ import annotations
