@@ -58,19 +58,6 @@ def insert_values(spark: SparkSession, path: str, schema: T.StructType, columns:
     insert_select(text, path, schema, columns)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has task slots.
-
-    A sheet stored as one Parquet row group is read by one task, and every conversion
-    fused into that stage would run on one core. Large inputs already have many splits,
-    so they pass through untouched and no shuffle is added.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def normalize_column_names(df: DataFrame) -> DataFrame:
     """Strip and lower-case column names; inner spaces and values are untouched.
 
