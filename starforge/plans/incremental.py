@@ -103,8 +103,7 @@ def _base_customer_text(raw_customer: DataFrame, stub_ids: Sequence[str]) -> Dat
     if not stub_ids:
         return base
     top = base.agg(F.coalesce(F.max("customer_key"), F.lit(0))).scalar()
-    stubs = raw_customer.sparkSession.createDataFrame(
-        [(i, str(s)) for i, s in enumerate(stub_ids)], "pos int, customer_id_old string")
+    stubs = N.stub_rows(raw_customer.sparkSession, stub_ids)
     return base.unionByName(stubs.select(
         (top + 1 + F.col("pos")).cast("long").alias("customer_key"), "customer_id_old",
         *[F.lit(None).cast("string").alias(c) for c in CUSTOMER_COLUMNS[1:]]))

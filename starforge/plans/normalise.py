@@ -107,10 +107,16 @@ def _typed_customer(df: DataFrame, key: Column | str = "customer_id") -> DataFra
     )
 
 
+def stub_rows(spark, stub_ids: Sequence[str]) -> DataFrame:
+    """(pos, customer_id_old) for the given stub ids, built from literals on the JVM side."""
+    structs = [F.struct(F.lit(i).alias("pos"), F.lit(str(s)).alias("customer_id_old"))
+               for i, s in enumerate(stub_ids)]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def stub_customers(spark, stub_ids: Sequence[str], first_key: Column) -> DataFrame:
     """Attribute-less customers, one per given id, numbered from ``first_key`` in given order."""
-    rows = [(i, str(s)) for i, s in enumerate(stub_ids)]
-    stubs = spark.createDataFrame(rows, "pos int, customer_id_old string")
+    stubs = stub_rows(spark, stub_ids)
     return stubs.select(
         (first_key + F.col("pos")).cast("long").alias("customer_id"),
         "customer_id_old",
