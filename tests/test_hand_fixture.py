@@ -112,3 +112,15 @@ def test_loaded_raw_rows_stand_for_the_star(sheets, star):
     direct = N.weighted_sales(sheets[1], N.customer_members(sheets[0], ["5034"]))
     via_rows = sorted(map(tuple, R.loaded_sales_as_source(direct).collect()), key=str)
     assert via_star == via_rows
+
+
+def test_inferred_members_are_added_once(spark, sheets):
+    from starforge.plans.integrity import add_inferred_members
+    raw_customer, raw_transaction = sheets
+    dim = N.build_customer_dim(raw_customer, stub_ids=())
+    once = add_inferred_members(dim, raw_transaction)
+    once = spark.createDataFrame(once.collect(), once.schema)
+    twice = add_inferred_members(once, raw_transaction)
+    rows = sorted((r.customer_id, r.customer_id_old) for r in once.collect())
+    assert rows == [(1, "1"), (2, "2"), (3, "4"), (4, "3"), (5, "5034"), (6, "99")]
+    assert sorted((r.customer_id, r.customer_id_old) for r in twice.collect()) == rows
