@@ -66,3 +66,13 @@ def test_duplicate_exports_found_by_content(spark, small_dir):
         if same:
             expected.append((r.file_id, r.file_name, min(same)))
     assert sorted(got) == sorted(expected) and expected
+
+
+def test_sample_is_repeatable_and_keeps_no_row_twice(spark, small_dir):
+    from collections import Counter
+    raw = _sheet(spark, small_dir, "raw_transaction")
+    first = Counter(tuple(r) for r in E.sample_by_status(raw, seed=11).collect())
+    again = Counter(tuple(r) for r in E.sample_by_status(raw, seed=11).collect())
+    assert first == again
+    available = Counter(tuple(r) for r in raw.collect())
+    assert all(n <= available[row] for row, n in first.items())
