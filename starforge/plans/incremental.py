@@ -95,7 +95,7 @@ def customer_history(raw_customer: DataFrame, raw_customer_next: DataFrame) -> D
 
 # ---------------------------------------------------------------------------- customers
 
-def _base_customer_text(raw_customer: DataFrame, stub_ids: Sequence[str]) -> DataFrame:
+def customer_dim_texts(raw_customer: DataFrame, stub_ids: Sequence[str]) -> DataFrame:
     """The customer dimension with its source texts (dob and valuation unparsed)."""
     numbered = assign_surrogate_keys(N.person_survivors(raw_customer), "customer_key", CUSTOMER_COLUMNS)
     base = numbered.select(F.col("customer_key"), F.col("customer_id").alias("customer_id_old"),
@@ -109,8 +109,8 @@ def _base_customer_text(raw_customer: DataFrame, stub_ids: Sequence[str]) -> Dat
         *[F.lit(None).cast("string").alias(c) for c in CUSTOMER_COLUMNS[1:]]))
 
 
-def _typed(text_dim: DataFrame) -> DataFrame:
-    return N._typed_customer(text_dim, "customer_key")
+def typed_customer_dim(text_dim: DataFrame) -> DataFrame:
+    return N.typed_customer_rows(text_dim, "customer_key")
 
 
 def merge_customer_texts(base: DataFrame, raw_customer_next: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def merge_customer_texts(base: DataFrame, raw_customer_next: DataFrame) -> DataF
 def upsert_customers(raw_customer: DataFrame, raw_customer_next: DataFrame,
                      stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:
     """The customer dimension after merging the later extract."""
-    return _typed(merge_customer_texts(_base_customer_text(raw_customer, stub_ids), raw_customer_next))
+    return typed_customer_dim(merge_customer_texts(customer_dim_texts(raw_customer, stub_ids), raw_customer_next))
 
 
 # ---------------------------------------------------------------------------- transactions
@@ -180,9 +180,9 @@ def merge_fact(fact: DataFrame, latest: DataFrame, product_dim: DataFrame, custo
 def merge_transactions(raw_customer: DataFrame, raw_customer_next: DataFrame, raw_transaction: DataFrame,
                        raw_transaction_next: DataFrame, stub_ids: Sequence[str] = DEFAULT_STUB_IDS):
     """Returns (merged customers, merged products, merged fact, quarantined updates)."""
-    base_text = _base_customer_text(raw_customer, stub_ids)
-    customers_before = _typed(base_text)
-    customers = _typed(merge_customer_texts(base_text, raw_customer_next))
+    base_text = customer_dim_texts(raw_customer, stub_ids)
+    customers_before = typed_customer_dim(base_text)
+    customers = typed_customer_dim(merge_customer_texts(base_text, raw_customer_next))
     products_before = N.build_product_dim(raw_transaction)
     products = extend_product_dim(products_before, raw_transaction_next)
     fact = N.build_transaction_fact(raw_transaction, products_before, customers_before)
@@ -196,9 +196,9 @@ def merge_transactions(raw_customer: DataFrame, raw_customer_next: DataFrame, ra
 def resolve_late_customers(raw_customer: DataFrame, raw_customer_next: DataFrame, raw_transaction: DataFrame,
                            stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:
     """Sales dropped for an unknown customer that a customer added by the extract now resolves."""
-    base_text = _base_customer_text(raw_customer, stub_ids)
-    before = _typed(base_text)
-    after = _typed(merge_customer_texts(base_text, raw_customer_next))
+    base_text = customer_dim_texts(raw_customer, stub_ids)
+    before = typed_customer_dim(base_text)
+    after = typed_customer_dim(merge_customer_texts(base_text, raw_customer_next))
     dropped = N.quarantine_transactions(raw_transaction, before).where(F.col("reason") == "unknown_customer")
     top = before.agg(F.coalesce(F.max("customer_id"), F.lit(0))).scalar()
     fresh = after.where(F.col("customer_id") > top).select("customer_id", "customer_id_old")

@@ -97,7 +97,7 @@ def person_survivors(raw_customer: DataFrame) -> DataFrame:
     return distinct_on(convertible, PERSON_KEY, order)
 
 
-def _typed_customer(df: DataFrame, key: Column | str = "customer_id") -> DataFrame:
+def typed_customer_rows(df: DataFrame, key: Column | str = "customer_id") -> DataFrame:
     return df.select(
         (F.col(key) if isinstance(key, str) else key).cast("long").alias("customer_id"),
         F.col("customer_id_old"),
@@ -131,7 +131,7 @@ def customer_members(raw_customer: DataFrame, stub_ids: Sequence[str] = DEFAULT_
     Enough for queries that only need which source ids load and their attributes; the
     numbering (a sort of the whole dimension) is skipped.
     """
-    persons = _typed_customer(
+    persons = typed_customer_rows(
         person_survivors(raw_customer).withColumnRenamed("customer_id", "customer_id_old"), F.lit(None)
     )
     if not stub_ids:
@@ -143,7 +143,7 @@ def build_customer_dim(raw_customer: DataFrame, stub_ids: Sequence[str] = DEFAUL
     """The customer dimension: persons numbered 1..n in source order, then the stubs."""
     survivors = person_survivors(raw_customer)
     numbered = assign_surrogate_keys(survivors, "__sf_key", CUSTOMER_COLUMNS)
-    persons = _typed_customer(numbered.withColumnRenamed("customer_id", "customer_id_old"), "__sf_key")
+    persons = typed_customer_rows(numbered.withColumnRenamed("customer_id", "customer_id_old"), "__sf_key")
     if not stub_ids:
         return persons
     # One number to the driver, so every consumer of the dimension reuses it.

@@ -86,7 +86,7 @@ def test_customer_history_chains_versions(spark, small_dir):
 
 def test_customer_merge_is_idempotent(spark, small_dir):
     s = _sheets(spark, small_dir)
-    once = I.merge_customer_texts(I._base_customer_text(s["raw_customer"], ["5034"]), s["raw_customer_next"])
+    once = I.merge_customer_texts(I.customer_dim_texts(s["raw_customer"], ["5034"]), s["raw_customer_next"])
     once = spark.createDataFrame(once.collect(), once.schema)
     twice = I.merge_customer_texts(once, s["raw_customer_next"])
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)
