@@ -17,7 +17,8 @@ from starforge.operators.materialize import materialize
 
 WINDOW_LINES = 3
 #: A line ends after a line break, or after a full stop, exclamation or question mark and a space.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+#: The first part of the pattern only makes it fast: most places fail it at once.
+LINE_END = r"(?<=[\n ])(?<=\n|[.!?] )"
 
 
 def _lines(text: Column) -> Column:
@@ -27,7 +28,7 @@ def _lines(text: Column) -> Column:
 
 def _line_hashes(text: Column) -> Column:
     """Hash of each line without its case and end; NULL for a line without a word."""
-    spoken = F.transform(_lines(F.lower(text)), lambda x: F.trim(F.translate(x, "\n\t\r", "   ")))
+    spoken = F.transform(_lines(F.lower(text)), lambda x: F.btrim(x, F.lit(" \n\t\r")))
     return F.transform(spoken, lambda x: F.when(x != "", F.xxhash64(x)))
 
 
@@ -40,7 +41,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """
     kept = documents.drop("lines_removed")
     rows = kept.where(F.col("text").isNotNull()).select(*row_key(), _line_hashes(F.col("text")).alias("h"))
-    rows = materialize(rows.where(F.size("h") >= WINDOW_LINES).distinct(), "line-hashes")
+    rows = materialize(rows.where(F.size("h") >= WINDOW_LINES), "line-hashes")
     window = lambda h, i: F.when(
         F.get(h, i).isNotNull() & F.get(h, i + 1).isNotNull() & F.get(h, i + 2).isNotNull(),
         F.xxhash64(F.get(h, i), F.get(h, i + 1), F.get(h, i + 2)))
@@ -53,7 +54,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
                            .where(F.col("first") != F.col("last")).select("window", "first"), "repeated")
     later = materialize(occurrences.join(repeated, "window").where(place > F.col("first"))
                         .groupBy(F.col("key").alias("__key"), F.col("text_key").alias("__text_key"))
-                        .agg(F.array_sort(F.collect_list("at")).alias("__starts")), "later")
+                        .agg(F.array_sort(F.collect_set("at")).alias("__starts")), "later")
     # What stays lies between the end of one occurrence and the start of the next.
     bounds = F.concat("__starts", F.array(F.size("__lines")))
     gaps = F.transform(bounds, lambda x, k: F.struct(
