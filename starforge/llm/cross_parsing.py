@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.batches import text_parts
+
 #: Labelled texts per language, and bytes of them, that the automata are built from at most.
 SAMPLE_TEXTS = 64
 SAMPLE_BYTES = 24_000
@@ -158,7 +160,7 @@ def identify_languages(documents: DataFrame, parser: LanguageParser | None) -> D
     schema = documents.select("doc_id").schema.add("lang_pred", "string").add("score", "double")
 
     def identified(batches):
-        for batch in batches:
+        for batch in text_parts(batches):
             languages, score = shared.value.predict(batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(languages, pa.string()), pa.array(score, pa.float64())],

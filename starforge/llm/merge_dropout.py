@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from starforge.llm.batches import text_parts
+
 SPACE = "▁"
 #: Stands for a ▁ of the text itself, which is then spelled in bytes; no valid text has this code.
 _LITERAL = "\ud800"
@@ -196,7 +198,7 @@ def encode(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: in
     schema = documents.select("doc_id").schema.add("ids", ArrayType(IntegerType()))
 
     def encoded(batches):
-        for batch in batches:
+        for batch in text_parts(batches):
             texts = batch.column(1).to_pylist()
             found = _encoder(model_file, dropout, seed, streams).encode(texts)
             ends = np.cumsum([0, *map(len, found)])
@@ -226,7 +228,7 @@ def round_trip(documents: DataFrame, model_file: str, dropout: float = 0.1, seed
     schema = documents.select("doc_id").schema.add("ids", ArrayType(IntegerType())).add("n_tokens", "long").add("lossless", "boolean")
 
     def checked(batches):
-        for batch in batches:
+        for batch in text_parts(batches):
             coder = _encoder(model_file, dropout, seed, streams)
             texts = batch.column(1).to_pylist()
             found = coder.encode(texts)

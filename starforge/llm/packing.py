@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from starforge.llm.batches import text_parts
 from starforge.llm.tokens import encoder
 
 WINDOW_TOKENS = 1024
@@ -148,7 +149,7 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS)
     def packed(batches):
         packer = Packer(window, TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION)
         encode = encoder(tokenizer_file).encode
-        for batch in batches:
+        for batch in text_parts(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
                 packer.add(doc_id, ids + END)
             yield packer.take()

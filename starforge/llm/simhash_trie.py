@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.batches import text_parts
 from starforge.llm.links import smallest_linked
 from starforge.llm.sizes import small_side
 from starforge.operators.components import connected_components
@@ -35,7 +36,7 @@ STEP = 8
 
 def fingerprints_of(texts: list[bytes | None], shingle_words: int) -> np.ndarray:
     """SimHash of each UTF-8 text; 0 for a text without words."""
-    hashes, sizes = [], []
+    hashes = []
     for text in texts:
         words = text.lower().split() if text else []  # for bytes: A-Z, and the six ASCII white-space characters
         joined = b" ".join(words)
@@ -45,14 +46,12 @@ def fingerprints_of(texts: list[bytes | None], shingle_words: int) -> np.ndarray
             shingles = map(joined.__getitem__, map(slice, starts, (e - 1 for e in ends[shingle_words - 1:])))
         else:
             shingles = [joined] if words else []
-        before = len(hashes)
-        hashes.extend(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)))
-        sizes.append(len(hashes) - before)
-    size = np.array(sizes, np.int64)
+        hashes.append(np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), np.uint64))
+    size = np.fromiter(map(len, hashes), np.int64, len(hashes))
     out = np.zeros(len(texts), np.uint64)
-    if not hashes:
+    if not size.any():
         return out
-    raw = np.array(hashes, np.uint64)
+    raw = np.concatenate(hashes)
     filled = np.flatnonzero(size)
     ends = np.cumsum(size[filled])
     for low in range(0, 64, 8):  # eight bits at a time bound the memory
@@ -69,7 +68,7 @@ def fingerprints(documents: DataFrame, shingle_words: int) -> DataFrame:
     schema = documents.select("doc_id").schema.add("fingerprint", "long")
 
     def hashed(batches):
-        for batch in batches:
+        for batch in text_parts(batches):
             found = fingerprints_of(batch.column("text").to_pylist(), shingle_words).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found)], ["doc_id", "fingerprint"])
 

@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.llm.batches import text_parts
 from starforge.llm.tokens import encoder
 
 #: Ids after which a shard is closed; a text is never cut.
@@ -139,7 +140,7 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, bits: int, fol
                                   ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())),
                                   ("ranks", pa.list_(pa.binary()))]))
 
-        for batch in batches:
+        for batch in text_parts(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
                 doc_ids.append(doc_id)
                 texts.append(ids + END)
