@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a part holds, but for a single longer text.
-PART_BYTES = 4_000_000
+PART_BYTES = 2_000_000
 
 
 def text_parts(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:

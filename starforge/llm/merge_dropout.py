@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +29,8 @@ from starforge.llm.batches import text_parts
 SPACE = "▁"
 #: Stands for a ▁ of the text itself, which is then spelled in bytes; no valid text has this code.
 _LITERAL = "\ud800"
-#: Words, counted once a stream, whose ids a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words, counted once a stream, whose ids a task remembers before it starts anew.
+REMEMBERED_WORDS = 300_000
 #: No piece of a model reads over the start of a word: spaces, then everything up to the next one.
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -73,7 +75,10 @@ class DropoutEncoder:
         self.score = np.array([model.get_score(i) for i in ids], np.float32)
         self.key, self.streams = np.uint64((zlib.crc32(str(seed).encode()) + 1) * int(_ODD) % (1 << 64)), streams
         self.skip_below = np.uint64(min(int(dropout * 2.0 ** 32), (1 << 32)))
-        self.known: list[dict[str, bytes]] = [{} for _ in range(streams)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: list[dict[str, bytes]] = [{} for _ in range(self.streams)]
 
     @staticmethod
     def piece_id(model, text: str) -> int:
@@ -159,7 +164,7 @@ class DropoutEncoder:
         split = [_WORDS.findall(SPACE + t.replace(SPACE, _LITERAL).replace(" ", SPACE)) if t else [] for t in texts]
         drawn = [(zlib.crc32(t.encode()) if t else 0) % self.streams for t in texts]
         if sum(map(len, self.known)) > REMEMBERED_WORDS:
-            self.known = [{} for _ in self.known]
+            self.forget()
         for stream, known in enumerate(self.known):
             new = set().union(*(w for w, d in zip(split, drawn) if d == stream)).difference(known)
             self._learn(sorted(new, key=len), stream)
@@ -186,25 +191,35 @@ class DropoutEncoder:
 _encoders: dict[tuple, DropoutEncoder] = {}
 
 
-def _encoder(*settings) -> DropoutEncoder:
+@contextmanager
+def _encoder(*settings) -> Iterator[DropoutEncoder]:
+    """This worker's encoder; the words it has learned go when the task ends."""
     if settings not in _encoders:
         _encoders.clear()
         _encoders[settings] = DropoutEncoder(*settings)
-    return _encoders[settings]
+    try:
+        yield _encoders[settings]
+    finally:
+        _encoders[settings].forget()
+
+
+def _id_lists(found: list[np.ndarray], texts: list[str | None]) -> pa.ListArray:
+    """Ids of each text; NULL where the text is."""
+    offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32(), mask=np.array([*(t is None for t in texts), False]))
+    return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
 
 
 def encode(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, streams: int = 4) -> DataFrame:
-    """doc_id and ids of every row's whole text; NULL gives NULL, an empty text no ids."""
-    schema = documents.select("doc_id").schema.add("ids", ArrayType(IntegerType()))
+    """doc_id, ids and n_tokens of every row's whole text; NULL gives NULL, an empty text no ids."""
+    schema = documents.select("doc_id").schema.add("ids", ArrayType(IntegerType())).add("n_tokens", "long")
 
     def encoded(batches):
-        for batch in text_parts(batches):
-            texts = batch.column(1).to_pylist()
-            found = _encoder(model_file, dropout, seed, streams).encode(texts)
-            ends = np.cumsum([0, *map(len, found)])
-            offsets = pa.array(ends, pa.int32(), mask=np.array([*(t is None for t in texts), False]))
-            ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+        with _encoder(model_file, dropout, seed, streams) as coder:
+            for batch in text_parts(batches):
+                texts = batch.column(1).to_pylist()
+                found = coder.encode(texts)
+                sizes = pa.array([None if t is None else len(i) for t, i in zip(texts, found)], pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0), _id_lists(found, texts), sizes], ["doc_id", "ids", "n_tokens"])
 
     return documents.select("doc_id", "text").mapInArrow(encoded, schema)
 
@@ -215,29 +230,26 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
     schema = StructType([*kept.schema.fields, StructField("text", StringType())])
 
     def decoded(batches):
-        for batch in batches:
-            reader = _encoder(model_file, 0.0, 0, 1)
-            texts = [None if i is None else reader.decode(i) for i in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+        with _encoder(model_file, 0.0, 0, 1) as coder:
+            for batch in batches:
+                texts = [None if i is None else coder.decode(i) for i in batch.column("ids").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return kept.mapInArrow(decoded, schema)
 
 
 def round_trip(documents: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0, streams: int = 4) -> DataFrame:
-    """doc_id, ids, n_tokens and lossless: whether the ids decode to the very text."""
+    """What ``encode`` returns, and lossless: whether the ids decode to the very text."""
     schema = documents.select("doc_id").schema.add("ids", ArrayType(IntegerType())).add("n_tokens", "long").add("lossless", "boolean")
 
     def checked(batches):
-        for batch in text_parts(batches):
-            coder = _encoder(model_file, dropout, seed, streams)
-            texts = batch.column(1).to_pylist()
-            found = coder.encode(texts)
-            sizes = list(map(len, found))
-            same = [None if t is None else (coder.decode(i.tolist()) == t) for t, i in zip(texts, found)]
-            offsets = pa.array(np.cumsum([0, *sizes]), pa.int32(), mask=np.array([*(t is None for t in texts), False]))
-            ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate([np.zeros(0, np.int32), *found])))
-            counts = pa.array([None if t is None else n for t, n in zip(texts, sizes)], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids, counts, pa.array(same, pa.bool_())],
-                                             ["doc_id", "ids", "n_tokens", "lossless"])
+        with _encoder(model_file, dropout, seed, streams) as coder:
+            for batch in text_parts(batches):
+                texts = batch.column(1).to_pylist()
+                found = coder.encode(texts)
+                sizes = pa.array([None if t is None else len(i) for t, i in zip(texts, found)], pa.int64())
+                same = pa.array([None if t is None else coder.decode(i.tolist()) == t for t, i in zip(texts, found)], pa.bool_())
+                yield pa.RecordBatch.from_arrays([batch.column(0), _id_lists(found, texts), sizes, same],
+                                                 ["doc_id", "ids", "n_tokens", "lossless"])
 
     return documents.select("doc_id", "text").mapInArrow(checked, schema)

@@ -148,11 +148,11 @@ def pack(documents: DataFrame, tokenizer_file: str, window: int = WINDOW_TOKENS)
     """
     def packed(batches):
         packer = Packer(window, TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION)
-        encode = encoder(tokenizer_file).encode
-        for batch in text_parts(batches):
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
-                packer.add(doc_id, ids + END)
-            yield packer.take()
+        with encoder(tokenizer_file) as texts:
+            for batch in text_parts(batches):
+                for doc_id, ids in zip(batch.column(0).to_pylist(), texts.encode(batch.column(1).to_pylist())):
+                    packer.add(doc_id, ids + END)
+                yield packer.take()
         packer.settle()
         yield packer.take()
 

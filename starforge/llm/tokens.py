@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import re
 from array import array
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 #: Characters that the split pattern takes for white space (Unicode's White_Space).
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-#: Distinct pieces a Python worker remembers; beyond it the memory starts anew (about 200 MB).
-REMEMBERED_PIECES = 800_000
+#: Distinct pieces a task remembers; beyond it the memory starts anew (about 100 MB).
+REMEMBERED_PIECES = 400_000
 
 
 class TextEncoder:
@@ -43,11 +45,20 @@ class TextEncoder:
         return [b"".join(map(self._ids.__getitem__, p)) for p in pieces]
 
 
+    def forget(self) -> None:
+        self._ids = {}
+
+
 _encoders: dict[str, TextEncoder] = {}
 
 
-def encoder(tokenizer_file: str) -> TextEncoder:
-    """This worker's encoder for a tokenizer file, kept between tasks."""
+@contextmanager
+def encoder(tokenizer_file: str) -> Iterator[TextEncoder]:
+    """This worker's encoder for a tokenizer file. The tokenizer is kept between tasks, the
+    pieces aren't: the worker may have other work to do next."""
     if tokenizer_file not in _encoders:
         _encoders[tokenizer_file] = TextEncoder(tokenizer_file)
-    return _encoders[tokenizer_file]
+    try:
+        yield _encoders[tokenizer_file]
+    finally:
+        _encoders[tokenizer_file].forget()

@@ -123,7 +123,7 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, bits: int, fol
     written. ``folder`` must not exist. ``bits`` is how many bits an id of the tokenizer takes.
     """
     def shards(batches):
-        encode, partition, shard = encoder(tokenizer_file).encode, TaskContext.get().partitionId(), 0
+        partition, shard = TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
         tokens = 0
@@ -140,14 +140,15 @@ def write_token_shards(documents: DataFrame, tokenizer_file: str, bits: int, fol
                                   ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())),
                                   ("ranks", pa.list_(pa.binary()))]))
 
-        for batch in text_parts(batches):
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())):
-                doc_ids.append(doc_id)
-                texts.append(ids + END)
-                tokens += len(texts[-1]) // 4
-                if tokens >= SHARD_TOKENS:
-                    yield closed()
-                    doc_ids, texts, tokens, shard = [], [], 0, shard + 1
+        with encoder(tokenizer_file) as coder:
+            for batch in text_parts(batches):
+                for doc_id, ids in zip(batch.column(0).to_pylist(), coder.encode(batch.column(1).to_pylist())):
+                    doc_ids.append(doc_id)
+                    texts.append(ids + END)
+                    tokens += len(texts[-1]) // 4
+                    if tokens >= SHARD_TOKENS:
+                        yield closed()
+                        doc_ids, texts, tokens, shard = [], [], 0, shard + 1
         if doc_ids:
             yield closed()
 
