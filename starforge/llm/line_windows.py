@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.line_frequency import row_key
-from starforge.llm.sizes import small_side
 from starforge.operators.materialize import materialize
 
 WINDOW_LINES = 3
@@ -62,7 +61,7 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     parts = F.transform(F.filter(gaps, lambda g: g["to"] > g["from"]), lambda g: F.slice("__lines", g["from"] + 1, g["to"] - g["from"]))
     names = kept.columns
     joined = kept.withColumns({"__key": row_key()[0], "__text_key": row_key()[1]}).join(
-        small_side(later, F.size("__starts")), ["__key", "__text_key"], "left")
+        later, ["__key", "__text_key"], "left")
     cut = (joined.withColumn("__lines", F.when(F.col("__starts").isNotNull(), _lines(F.col("text"))))
            .withColumn("__left", F.when(F.col("__starts").isNotNull(), F.flatten(parts))))
     text = F.when(F.col("__starts").isNull(), F.col("text")).otherwise(F.array_join("__left", ""))

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Rows, or values where rows hold arrays, that are broadcast at most.
-MAX_VALUES = 500_000
+#: Rows that are broadcast at most.
+MAX_ROWS = 500_000
 
 
-def small_side(df: DataFrame, values: Column | None = None) -> DataFrame:
-    """A join side that is already written down: broadcast if it is small, else left to a shuffled join.
-
-    ``values`` counts what a row holds where that is more than one value.
-    """
-    held = df.agg(F.coalesce(F.sum(F.lit(1) if values is None else values), F.lit(0))).first()[0]
-    return F.broadcast(df) if held <= MAX_VALUES else df
+def small_side(df: DataFrame) -> DataFrame:
+    """A join side of narrow rows that is already written down: broadcast if it is small, else
+    left to a shuffled join."""
+    return F.broadcast(df) if df.count() <= MAX_ROWS else df
