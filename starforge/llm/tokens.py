@@ -18,8 +18,10 @@ from contextlib import contextmanager
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
-#: Distinct pieces a task remembers; beyond it the memory starts anew (about 100 MB).
-REMEMBERED_PIECES = 400_000
+#: Distinct pieces a task remembers; beyond it the memory starts anew (about 60 MB).
+REMEMBERED_PIECES = 300_000
+#: Pieces that are encoded at once.
+ENCODED_AT_ONCE = 20_000
 
 
 class TextEncoder:
@@ -40,8 +42,10 @@ class TextEncoder:
         if len(self._ids) + len(new) > self._remembered:
             self._ids.clear()
             new = list(seen)
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._ids.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, encoded))
+        for k in range(0, len(new), ENCODED_AT_ONCE):
+            part = new[k:k + ENCODED_AT_ONCE]
+            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self._ids.update((p, array("I", e.ids).tobytes()) for p, e in zip(part, encoded))
         return [b"".join(map(self._ids.__getitem__, p)) for p in pieces]
 
 
