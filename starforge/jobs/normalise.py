@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starforge.jobs.context import JobContext
 from starforge.operators.constraints import ConstraintViolation
 from starforge.plans import normalise as N
+from starforge.plans import reconcile as R
 from starforge.plans.integrity import star_violations
 from starforge.spec import DEFAULT_STUB_IDS
 
@@ -159,8 +160,9 @@ def checked_insert_transactions(spark: SparkSession, source_dir: str, stub_ids:
     """Load the fact all-or-nothing with strict conversions; returns the broken constraints.
 
     Every raw sale resolving both keys is a candidate. Any violation rejects the whole
-    load and leaves the published t_transaction as it was; otherwise the candidates are
-    appended with keys after the current largest.
+    load and leaves the published tables as they were. Otherwise the candidates are
+    appended with keys after the current largest, resolved against the dimensions that were
+    published with the fact, and the three tables are published together.
     """
     from starforge.operators.keys import assign_surrogate_keys
     from starforge.plans.integrity import insert_candidates, insert_violations
@@ -172,15 +174,17 @@ def checked_insert_transactions(spark: SparkSession, source_dir: str, stub_ids:
     violations = insert_violations(candidates)
     found = violations.collect()
     if not found:
+        published = ctx.store.read_together("t_customer", "t_product", "t_transaction")
+        if published:
+            customers, products, current = published
         rows = N.loaded_sales(raw_transaction, products, customers)
-        if ctx.store.exists("t_transaction"):
-            current = ctx.store.read("t_transaction")
+        if published:
             top = current.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).scalar()
             appended = current.unionByName(
                 assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:], start=top + 1).select(*N.FACT_COLUMNS))
         else:
             appended = assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:]).select(*N.FACT_COLUMNS)
-        ctx.store.publish({"t_transaction": appended})
+        ctx.store.publish({"t_customer": customers, "t_product": products, "t_transaction": appended}, validate=_check_star)
     return spark.createDataFrame([tuple(r) for r in found], "rule string, column_name string, violations bigint")
 
 
@@ -189,7 +193,8 @@ def nightly_load(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] =
     """Normalise, check and reconcile; publish a one-line-per-table load report.
 
     Fails when a key or foreign key breaks. The report compares rows loaded with rows
-    read, distinct source keys and rows set aside.
+    read, distinct source keys and rows set aside. Published with it are the counts of both
+    sides and every row that the sheets and the loaded tables don't share, as text and typed.
     """
     from pyspark.sql.functions import count, lit
     from starforge.spec import PERSON_KEY, PRODUCT_KEY
@@ -215,5 +220,15 @@ def nightly_load(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] =
         .unionByName(line("t_transaction", s.read("t_transaction"), raw_transaction,
                           raw_transaction.select("transaction_id").distinct(), s.read("transaction_quarantine")))
     )
-    s.publish({"load_report": report})
+    customer, product, fact = s.read("t_customer"), s.read("t_product"), s.read("t_transaction")
+    loaded = R.star_sales(fact, product, customer)
+    s.publish({
+        "load_report": report,
+        "customer_count_check": R.reconcile_customer_counts(raw_customer, customer),
+        "transaction_count_check": R.reconcile_transaction_counts(raw_transaction, fact),
+        "customer_text_check": R.reconcile_customer_rows(raw_customer, customer),
+        "transaction_text_check": R.reconcile_transaction_rows(raw_transaction, loaded),
+        "customer_differences": R.reconcile_customers_two_way(raw_customer, customer),
+        "transaction_differences": R.reconcile_transactions_two_way(raw_transaction, loaded),
+    })
     return s.read("load_report")

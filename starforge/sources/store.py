@@ -6,13 +6,14 @@ publish writes its tables into fresh version folders and only then appends one c
 record naming them. Readers resolve a table through the newest commit that holds it, so
 they see either the previous complete set or the new one. A stopped publish leaves
 version folders that no commit names; they are never read, and a rerun writes new ones.
+Every commit record lies in a folder of its own, so jobs may publish at the same time.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,11 +21,17 @@ from pyspark.sql import functions as F
 _COMMITS = "_commits"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that the session can read."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(target)
+
+
 class TableStore:
     """Versioned tables under one root folder (shared storage on a cluster).
 
-    One writer per root is assumed; an object remembers the versions it committed, so
-    reading back what it just published needs no look at the commit log.
+    An object remembers the versions it committed, so reading back what it just published
+    needs no look at the commit log and is not disturbed by other jobs.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -34,19 +41,21 @@ class TableStore:
 
     def _commit_log(self) -> DataFrame | None:
         path = f"{self.root}/{_COMMITS}"
-        try:
-            return self.spark.read.schema("version string, tables array<string>, committed_at bigint").json(path)
-        except Exception:  # no commit yet
+        if not path_exists(self.spark, path):  # no commit yet
             return None
+        return (self.spark.read.schema("version string, tables array<string>, committed_at bigint")
+                .option("recursiveFileLookup", True).json(path))
 
     def current_version(self, table: str) -> str | None:
-        if table in self._committed:
-            return self._committed[table]
+        return self._committed.get(table) or self._newest_version([table])
+
+    def _newest_version(self, tables: Sequence[str]) -> str | None:
+        """Version of the newest commit that holds all of ``tables``."""
         log = self._commit_log()
         if log is None:
             return None
         row = (
-            log.where(F.array_contains("tables", table))
+            log.where(F.size(F.array_intersect("tables", F.array(*map(F.lit, tables)))) == len(tables))
             .orderBy(F.col("committed_at").desc(), F.col("version").desc())
             .select("version").limit(1).collect()
         )
@@ -64,6 +73,12 @@ class TableStore:
             raise FileNotFoundError(f"table {table!r} has no committed version under {self.root}")
         return self.spark.read.parquet(self.path(table, version))
 
+    def read_together(self, *tables: str) -> list[DataFrame] | None:
+        """The tables as the newest commit that holds all of them left them, so that a fact
+        meets the very dimensions it was built against; None before such a commit."""
+        version = self._newest_version(tables)
+        return version and [self.spark.read.parquet(self.path(t, version)) for t in tables]
+
     def publish(
         self,
         tables: Mapping[str, DataFrame],
@@ -92,6 +107,6 @@ class TableStore:
         record = self.spark.createDataFrame(
             [(version, names, time.time_ns())], "version string, tables array<string>, committed_at bigint"
         )
-        record.coalesce(1).write.mode("append").json(f"{self.root}/{_COMMITS}")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/{_COMMITS}/{version}")
         self._committed.update({name: version for name in names})
         return version

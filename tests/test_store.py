@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starforge.sources.store import TableStore
@@ -35,6 +37,27 @@ def test_tables_published_together_are_read_together(spark, tmp_path):
     assert [r.x for r in store.read("b").collect()] == [2]
 
 
+def test_jobs_that_publish_at_the_same_time_lose_nothing(spark, tmp_path):
+    root = str(tmp_path / "store")
+
+    def publish(i: int) -> None:
+        TableStore(spark, root).publish({f"t{i}": spark.range(i, i + 1)})
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(publish, range(24)))
+    assert [TableStore(spark, root).read(f"t{i}").first()[0] for i in range(24)] == list(range(24))
+
+
+def test_a_fact_is_read_with_the_dimensions_of_its_own_load(spark, small_dir, tmp_path):
+    from starforge.jobs import incremental, normalise
+    out = str(tmp_path / "star")
+    incremental.merge_transactions(spark, small_dir, output_dir=out)
+    normalise.build_customer_dim(spark, small_dir, output_dir=out)
+    customers, fact = TableStore(spark, out).read_together("t_customer", "t_transaction")
+    assert fact.join(customers, "customer_id", "left_anti").isEmpty()
+    assert TableStore(spark, out).read_together("t_customer", "missing") is None
+
+
 def test_restarted_normalisation_gives_identical_tables(spark, small_dir, tmp_path):
     from starforge.jobs.normalise import restart_normalize
     out = str(tmp_path / "star")
@@ -87,3 +110,20 @@ def test_checked_insert_appends_when_nothing_breaks_and_keeps_the_table_otherwis
     assert checked_insert_transactions(spark, bad, output_dir=out).count() > 0
     third = sorted((r.transaction_id, r.transaction_id_old) for r in TableStore(spark, out).read("t_transaction").collect())
     assert third == second
+
+
+def test_nightly_load_publishes_what_sheets_and_tables_do_not_share(spark, tmp_path):
+    import os
+
+    import pandas as pd
+    from starforge.jobs.normalise import nightly_load
+    src, out = _clean_sheets(str(tmp_path / "clean")), str(tmp_path / "out")
+    path = os.path.join(src, "raw_transaction.parquet")
+    sales = pd.read_parquet(path)
+    sales.loc[1, "customer_id"] = "99"  # unknown: this sale can't load
+    sales.to_parquet(path, index=False)
+    nightly_load(spark, src, stub_ids=(), output_dir=out)
+    store = TableStore(spark, out)
+    assert [r.transaction_id for r in store.read("transaction_differences").collect()] == ["11"]
+    assert tuple(store.read("transaction_count_check").first()) == (2, 1)
+    assert store.read("customer_differences").isEmpty()
