@@ -2,76 +2,65 @@
 
 A row is late when its sale date lies more than ``lateness`` days before the greatest
 sale date among rows with a strictly earlier ``extracted_at``. Late rows are counted
-per date but not added to the totals. The state (totals per date, greatest date so
-far and the last applied micro-batch) is published with each batch; a replayed batch is
-recognised by its id and skipped, so a restart neither loses nor repeats rows.
+per date but not added to the totals.
 
 Spark's own watermark is not used for the lateness rule: it advances once per
 micro-batch, so whether a row counts as late would depend on how rows happen to be
-batched. Here a row's limit comes from the rows extracted strictly before it (a running
-maximum along ``extracted_at``, computed in parallel), so the totals are the same for
-any batching of an in-order stream.
+batched. Here each batch adds its sales per date and stamp to the published state, and
+lateness is judged from that state at the end: a row is late exactly when some date more than
+``lateness`` days after its own was first extracted earlier. The totals are the same for
+any batching and any order of the files. A replayed batch is recognised by its id and
+skipped, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import parse_date, parse_price
-from starforge.operators.ordered import max_before
 from starforge.sources.store import TableStore
 from starforge.streaming.common import last_batch, run_to_end, stream_table
 
-TOTALS, PROGRESS = "daily_sales", "daily_sales_progress"
+COUNTED, PROGRESS = "daily_sales_counted", "daily_sales_progress"
 
 
-def classify_late(rows: DataFrame, earlier_max, lateness: int = 7) -> DataFrame:
-    """Valid rows of one batch with ``late`` set; ``earlier_max`` is the greatest date
-    of earlier batches (a Column, NULL before any)."""
+def count_sales(rows: DataFrame) -> DataFrame:
+    """Valid sales and their amount per sale date and ``extracted_at``."""
     valid = rows.select("extracted_at", parse_date("transaction_date").alias("transaction_date"),
                         parse_price("list_price").alias("list_price")).where(
         F.col("transaction_date").isNotNull() & F.col("list_price").isNotNull())
-    per_stamp = valid.groupBy("extracted_at").agg(F.max("transaction_date").alias("__sf_m"))
-    prior = max_before(per_stamp, "extracted_at", "__sf_m", "__sf_prior").select(
-        F.col("extracted_at").alias("__sf_ts"), F.greatest("__sf_prior", earlier_max).alias("__sf_prior"))
-    joined = valid.join(prior, valid["extracted_at"] == prior["__sf_ts"])
-    late = F.coalesce(F.col("transaction_date") < F.date_sub("__sf_prior", lateness), F.lit(False))
-    return joined.select("extracted_at", "transaction_date", "list_price", late.alias("late"))
+    return valid.groupBy("transaction_date", "extracted_at").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("list_price").alias("amount"))
 
 
-def batch_totals(classified: DataFrame) -> DataFrame:
-    return classified.groupBy("transaction_date").agg(
-        F.count_if(~F.col("late")).alias("sales"),
-        F.coalesce(F.sum(F.when(~F.col("late"), F.col("list_price"))), F.lit(0.0)).alias("amount"),
-        F.count_if(F.col("late")).alias("late_rows"))
+def daily_totals(counted: DataFrame, lateness: int = 7) -> DataFrame:
+    """Sales, amount and late rows per date from sales counted per date and stamp."""
+    first = counted.groupBy("transaction_date").agg(F.min("extracted_at").alias("first"))
+    day = F.datediff("transaction_date", F.lit("1970-01-01"))
+    after = Window.orderBy(day).rangeBetween(lateness + 1, Window.unboundedFollowing)  # one row per date
+    limits = first.select("transaction_date", F.min("first").over(after).alias("limit"))
+    late = F.coalesce(F.col("limit") < F.col("extracted_at"), F.lit(False))
+    return counted.join(F.broadcast(limits), "transaction_date").withColumn("late", late).groupBy("transaction_date").agg(
+        F.coalesce(F.sum(F.when(~F.col("late"), F.col("sales"))), F.lit(0)).cast("long").alias("sales"),
+        F.coalesce(F.sum(F.when(~F.col("late"), F.col("amount"))), F.lit(0.0)).alias("amount"),
+        F.coalesce(F.sum(F.when(F.col("late"), F.col("sales"))), F.lit(0)).cast("long").alias("late_rows"))
 
 
-def apply_batch(store: TableStore, batch: DataFrame, batch_id: int, lateness: int = 7) -> None:
+def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     if batch_id <= last_batch(store, PROGRESS):
         return
-    spark = batch.sparkSession
-    if store.exists(PROGRESS):
-        progress = store.read(PROGRESS)
-        earlier = progress.agg(F.max("max_date")).scalar()
-        totals = store.read(TOTALS)
-    else:
-        earlier = F.lit(None).cast("date")
-        totals = spark.createDataFrame([], "transaction_date date, sales bigint, amount double, late_rows bigint")
-    classified = classify_late(batch, earlier, lateness)
-    new = batch_totals(classified)
-    merged = totals.unionByName(new).groupBy("transaction_date").agg(
-        F.sum("sales").cast("long").alias("sales"), F.sum("amount").alias("amount"),
-        F.sum("late_rows").cast("long").alias("late_rows"))
-    seen = classified.agg(F.max("transaction_date")).scalar()
-    state = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"),
-                                  F.greatest(earlier, seen).alias("max_date"))
-    store.publish({TOTALS: merged, PROGRESS: state})
+    counted = count_sales(batch)
+    if store.exists(COUNTED):
+        counted = counted.unionByName(store.read(COUNTED)).groupBy("transaction_date", "extracted_at").agg(
+            F.sum("sales").alias("sales"), F.sum("amount").alias("amount"))
+    state = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+    store.publish({COUNTED: counted, PROGRESS: state})
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
                        lateness: int = 7) -> DataFrame:
     """Run the stream over the later extract to its end; return the totals per date."""
     stream = stream_table(spark, source_dir, "raw_transaction_next")
-    run_to_end(stream, lambda df, batch_id: apply_batch(store, df, batch_id, lateness), checkpoint)
-    return store.read(TOTALS)
+    run_to_end(stream, lambda df, batch_id: apply_batch(store, df, batch_id), checkpoint)
+    return daily_totals(store.read(COUNTED), lateness)

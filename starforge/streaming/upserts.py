@@ -19,6 +19,8 @@ from starforge.spec import PRODUCT_KEY, TRANSACTION_COLUMNS
 from starforge.streaming.common import last_batch
 
 LATEST, TUPLES, PROGRESS = "stream_latest", "stream_product_tuples", "stream_upsert_progress"
+#: The fact as the stream has left it. Its name is its own, so other loads don't replace it.
+STREAMED = "streamed_transaction"
 BASE = ("base_customer", "base_product", "base_transaction")
 
 
@@ -42,5 +44,5 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     products = I.extend_product_dim(products_before, tuples)
     merged = I.merge_fact(fact, latest, products, customers)
     progress = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-    store.publish({LATEST: latest, TUPLES: tuples, "t_customer": customers, "t_product": products,
-                   "t_transaction": merged, PROGRESS: progress})
+    store.publish({LATEST: latest, TUPLES: tuples, "streamed_customer": customers, "streamed_product": products,
+                   STREAMED: merged, PROGRESS: progress})

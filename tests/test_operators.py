@@ -9,7 +9,6 @@ import pytest
 from starforge.operators import constraints as K
 from starforge.operators.components import connected_components, star_edges
 from starforge.operators.keys import append_with_keys, assign_surrogate_keys
-from starforge.operators.ordered import max_before
 from starforge.operators.relational import distinct_on, except_union_chain, symmetric_difference
 
 
@@ -94,16 +93,6 @@ def test_star_edges_link_groups_without_all_pairs(spark):
     assert sorted(tuple(r) for r in star_edges(m, ["grp"], "id").collect()) == [(2, 1), (3, 1)]
 
 
-def test_max_before_matches_brute_force(spark):
-    rnd = random.Random(3)
-    rows = [(i * 10 + rnd.randint(0, 5), rnd.randint(0, 1000)) for i in range(200)]
-    df = spark.createDataFrame(rows, "t long, v long")
-    got = {r.t: r.prior for r in max_before(df, "t", "v", "prior", num_partitions=5).collect()}
-    for t, _ in rows:
-        earlier = [v for t2, v in rows if t2 < t]
-        assert got[t] == (max(earlier) if earlier else None)
-
-
 def test_star_violations_find_broken_keys_and_missing_values(spark):
     from starforge.plans.integrity import star_violations
     customer = spark.createDataFrame([(1,), (2,), (2,)], "customer_id long")

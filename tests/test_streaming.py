@@ -81,10 +81,27 @@ def test_stream_in_several_batches_out_of_order_equals_batch_merge(spark, small_
 
 
 def test_daily_sales_in_several_batches_equals_one_batch(spark, small_dir, tmp_path):
-    src = _split_extract(spark, small_dir, str(tmp_path / "src"), order=[1, 2, 3, 4])
+    src = _split_extract(spark, small_dir, str(tmp_path / "src"), order=[3, 1, 4, 2])
     several = streams.stream_daily_sales(spark, src, output_dir=str(tmp_path / "a")).collect()
     one = streams.stream_daily_sales(spark, small_dir, output_dir=str(tmp_path / "b")).collect()
     def rounded(rows):
         return sorted((r.transaction_date, r.sales, round(r.amount, 6), r.late_rows) for r in rows)
 
     assert rounded(several) == rounded(one)
+
+
+def test_streamed_fact_survives_another_load_and_a_restart(spark, small_dir, tmp_path):
+    from starforge.jobs import normalise
+    out = str(tmp_path / "s")
+    first = streams.stream_transaction_upserts(spark, small_dir, output_dir=out).count()
+    normalise.build_transaction_fact(spark, small_dir, output_dir=out)
+    assert streams.stream_transaction_upserts(spark, small_dir, output_dir=out).count() == first
+
+
+def test_rejected_csv_records_are_published(spark, small_dir, tmp_path):
+    from starforge.sources.store import TableStore
+    out = str(tmp_path / "i")
+    ingest.stage_transaction_csv(spark, small_dir, output_dir=out)
+    kept = TableStore(spark, out).read("transaction_csv_rejects")
+    assert set(kept.columns) == {"file_id", "row_number", "field_count", "expected_count", "record"}
+    assert kept.where("field_count = expected_count").isEmpty()
