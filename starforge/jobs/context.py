@@ -2,33 +2,15 @@
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starforge.operators.materialize import materialize
 from starforge.settings import dataset_root
 from starforge.sources.store import TableStore
 from starforge.sources.tables import read_sheet
 
 
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def _small_local_input(df: DataFrame) -> bool:
-    """True when every input file is on the local file system and together they are
-    smaller than SPREAD_MIN_BYTES; such a table is cheaper to scan on one core."""
-    total = 0
-    for path in df.inputFiles():
-        parsed = urlparse(path)
-        if parsed.scheme not in ("", "file"):
-            return False
-        total += os.path.getsize(parsed.path)
-    return total < SPREAD_MIN_BYTES
-
-
 @dataclass
 class JobContext:
     spark: SparkSession
@@ -42,19 +24,9 @@ class JobContext:
         self.store = TableStore(self.spark, self.output_dir)
 
     def sheet(self, name: str) -> DataFrame:
-        """A staged table of the input folder.
-
-        A table read by fewer tasks than the cluster has slots (a file stored as one row
-        group) is spread round-robin once and kept in the checkpoint folder for the rest of
-        the job, so every later scan and the conversions fused into it run in parallel.
-        Tables with enough splits, and tiny local tables, are read as they are.
-        """
+        """A staged table of the input folder; each query reads only the columns it needs."""
         if name not in self._sheets:
-            df = read_sheet(self.spark, self.source_dir, name)
-            slots = self.spark.sparkContext.defaultParallelism
-            if df.rdd.getNumPartitions() < slots and not _small_local_input(df):
-                df = materialize(df.repartition(slots), f"sheet-{name}")
-            self._sheets[name] = df
+            self._sheets[name] = read_sheet(self.spark, self.source_dir, name)
         return self._sheets[name]
 
     def folder(self, name: str) -> str:

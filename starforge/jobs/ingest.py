@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs.context import JobContext
+from starforge.operators.materialize import materialize
 from starforge.sources import exports as X
 from starforge.spec import CUSTOMER_COLUMNS, SHEET_COLUMNS, TRANSACTION_COLUMNS
 
@@ -23,21 +24,26 @@ def _files(ctx: JobContext, fmt: str | None = None, sheet: str | None = None) ->
     return files
 
 
-def _stage_one(spark, source_dir, fmt, sheet, columns) -> DataFrame:
-    ctx = JobContext(spark, source_dir)
-    decoded = X.decode_exports(_files(ctx, fmt, sheet if fmt == "csv" else None))
+def _stage_one(spark, source_dir, fmt, sheet, columns, output_dir=None) -> DataFrame:
+    """Decode each file once; CSV records that can't be staged are published as a quarantine."""
+    ctx = JobContext(spark, source_dir, output_dir)
+    decoded = materialize(X.decode_exports(_files(ctx, fmt, sheet if fmt == "csv" else None)), "records")
     X.raise_on_header_collisions(decoded)
+    if fmt == "csv":
+        ctx.store.publish({f"{sheet}_csv_rejects": X.rejected_records(decoded)})
     return X.stage_sheet(decoded, sheet, columns)
 
 
-def stage_customer_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer sheet from exported CSV files, all text, NULL and '' kept apart."""
-    return _stage_one(spark, source_dir, "csv", "customer", CUSTOMER_COLUMNS)
+def stage_customer_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The customer sheet from exported CSV files, all text, NULL and '' kept apart.
+    Rejected records go to the table customer_csv_rejects."""
+    return _stage_one(spark, source_dir, "csv", "customer", CUSTOMER_COLUMNS, output_dir)
 
 
-def stage_transaction_csv(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The transaction sheet from exported CSV files, all text, NULL and '' kept apart."""
-    return _stage_one(spark, source_dir, "csv", "transaction", TRANSACTION_COLUMNS)
+def stage_transaction_csv(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The transaction sheet from exported CSV files, all text, NULL and '' kept apart.
+    Rejected records go to the table transaction_csv_rejects."""
+    return _stage_one(spark, source_dir, "csv", "transaction", TRANSACTION_COLUMNS, output_dir)
 
 
 def stage_customer_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,13 +59,13 @@ def stage_transaction_workbooks(spark: SparkSession, source_dir: str) -> DataFra
 def quarantine_malformed_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """CSV records that cannot be staged: wrong field count or a quote never closed."""
     ctx = JobContext(spark, source_dir)
-    return X.rejected_records(X.decode_exports(_files(ctx, "csv")))
+    return X.rejected_records(materialize(X.decode_exports(_files(ctx, "csv")), "records"))
 
 
 def normalize_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every header cell of every exported sheet with its normalised name and collisions."""
     ctx = JobContext(spark, source_dir)
-    return X.header_cells(X.decode_exports(_files(ctx)))
+    return X.header_cells(materialize(X.decode_exports(_files(ctx)), "records"))
 
 
 def report(decoded: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def ingest_exports(spark: SparkSession, source_dir: str, output_dir: str | None
     """
     ctx = JobContext(spark, source_dir, output_dir)
     files = _files(ctx)
-    tables = stage_all(X.decode_exports(files))
+    tables = stage_all(materialize(X.decode_exports(files), "records"))
     tables["ingested_files"] = files.select("file_id", "exported_at")
     ctx.store.publish(tables)
     return ctx.store.read("ingest_report")
@@ -106,7 +112,7 @@ def ingest_new_exports(spark: SparkSession, source_dir: str, done_before: dt.dat
     cutoff = F.lit(done_before).cast("timestamp")
     done = files.where(F.col("exported_at") < cutoff).select("file_id")
     todo = files.where(F.col("exported_at") >= cutoff)
-    fresh = stage_all(X.decode_exports(todo))
+    fresh = stage_all(materialize(X.decode_exports(todo), "records"))
     merged = {}
     for name in ("staged_customer", "staged_transaction", "staged_rejects", "ingest_report"):
         if ctx.store.exists(name):

@@ -110,14 +110,17 @@ def profile_columns(sheet: DataFrame, table_name: str) -> DataFrame:
     column; the distinct count groups on (column, value), which spreads evenly.
     """
     long = sheet.unpivot([], sheet.columns, "column_name", "value")
-    return long.groupBy("column_name").agg(
-        F.lit(table_name).alias("table_name"),
+    found = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(F.col("value").isNull()).alias("nulls"),
         F.count_if(F.col("value").rlike(r"^\s*$")).alias("blanks"),
         F.count_distinct("value").alias("distinct_values"),
         F.max(F.length("value")).alias("max_length"),
-    ).select("table_name", "column_name", "row_count", "nulls", "blanks", "distinct_values", "max_length")
+    )
+    names = sheet.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, sheet.columns))).alias("column_name"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("row_count", "nulls", "blanks", "distinct_values")]
+    return names.join(found, "column_name", "left").select(  # an empty sheet has its columns too
+        F.lit(table_name).alias("table_name"), "column_name", *counts, "max_length")
 
 
 def profile_raw_columns(raw_customer: DataFrame, raw_transaction: DataFrame) -> DataFrame:

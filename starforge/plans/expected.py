@@ -488,14 +488,15 @@ SELECT customer_id,
 FROM versions WINDOW v AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST, {_nl(_ATTRS14)})"""
 
 _TOTHERS = _TRANSACTION[1:]
-_VERSION_ORDER = "extracted_at NULLS FIRST, " + ", ".join(f"{c} DESC NULLS FIRST" for c in _TOTHERS)
 
 CHANGE_LOG = f"""
-WITH cands AS (SELECT DISTINCT * FROM (
+WITH cands AS (SELECT * FROM (
                  SELECT {_TCOLS}, CAST(NULL AS TIMESTAMPTZ) AS extracted_at FROM raw_transaction
-                 UNION ALL SELECT {_TCOLS}, extracted_at FROM raw_transaction_next) WHERE transaction_id IS NOT NULL),
+                 UNION ALL SELECT {_TCOLS}, extracted_at FROM raw_transaction_next) WHERE transaction_id IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY transaction_id, extracted_at
+                                          ORDER BY {', '.join(f'{c} NULLS LAST' for c in _TOTHERS)}) = 1),
 ordered AS (SELECT *, row_number() OVER w AS n, {', '.join(f'lag({c}) OVER w AS prev_{c}' for c in _TOTHERS)}
-            FROM cands WINDOW w AS (PARTITION BY transaction_id ORDER BY {_VERSION_ORDER}))
+            FROM cands WINDOW w AS (PARTITION BY transaction_id ORDER BY extracted_at NULLS FIRST))
 """ + "\nUNION ALL\n".join(
     f"SELECT transaction_id, extracted_at, '{c}' AS column_name, prev_{c} AS old_value, {c} AS new_value "
     f"FROM ordered WHERE n > 1 AND prev_{c} IS DISTINCT FROM {c}" for c in _TOTHERS)

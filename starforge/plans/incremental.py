@@ -46,17 +46,16 @@ def latest_transaction_versions(raw_transaction: DataFrame, raw_transaction_next
     return latest_per_id(cands, "transaction_id", TRANSACTION_COLUMNS)
 
 
-def _version_order(others: Sequence[str]) -> list:
-    """Oldest first; among equal stamps the row the 'latest' rule prefers comes last."""
-    return [F.col("extracted_at").asc_nulls_first()] + [F.col(c).desc_nulls_first() for c in others]
-
-
 def transaction_change_log(raw_transaction: DataFrame, raw_transaction_next: DataFrame) -> DataFrame:
-    """Every column value a later version changes, with old and new text."""
+    """Every column value a later version changes, with old and new text.
+
+    The first sheet has one version of a sale, and so has every ``extracted_at``: of several
+    rows the one that ``latest_transaction_versions`` would pick.
+    """
     others = [c for c in TRANSACTION_COLUMNS if c != "transaction_id"]
-    versions = transaction_candidates(raw_transaction, raw_transaction_next).where(
-        F.col("transaction_id").isNotNull()).distinct()
-    w = Window.partitionBy("transaction_id").orderBy(*_version_order(others))
+    versions = distinct_on(transaction_candidates(raw_transaction, raw_transaction_next).where(
+        F.col("transaction_id").isNotNull()), ["transaction_id", "extracted_at"], others)
+    w = Window.partitionBy("transaction_id").orderBy(F.col("extracted_at").asc_nulls_first())
     with_prev = versions.select(
         "transaction_id", "extracted_at", *others,
         F.lag(F.struct(*others)).over(w).alias("__prev"),

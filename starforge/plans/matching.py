@@ -12,7 +12,7 @@ from starforge.spec import PRODUCT_ATTRIBUTES
 
 def _fold(col: str):
     """Trimmed, case-folded text for matching; NULL stays NULL."""
-    return F.lower(F.trim(F.col(col)))
+    return F.lower(F.upper(F.trim(F.col(col))))  # by way of upper case, 'ß' equals 'SS'
 
 
 def _components_table(ids: DataFrame, links: list[DataFrame], id_name: str, group_name: str, size_name: str):

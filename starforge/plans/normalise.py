@@ -32,6 +32,7 @@ from starforge.functions import (
     price_is_valid,
 )
 from starforge.operators.keys import assign_surrogate_keys
+from starforge.operators.materialize import materialize
 from starforge.operators.relational import distinct_on, lookup_key, lookup_key_null_safe
 from starforge.spec import (
     CUSTOMER_COLUMNS,
@@ -245,9 +246,10 @@ def quarantine_transactions(raw_transaction: DataFrame, customer_dim: DataFrame)
     Every product tuple is in the product dimension by construction, so only customers
     and conversions cause drops.
     """
-    known = customer_dim.select(F.col("customer_id_old").alias("__sf_known")).distinct()
     # One left join to the distinct known ids: no row is multiplied, and a missing match
-    # marks an unknown (or NULL) customer.
+    # marks an unknown (or NULL) customer. The ids are written first: Spark splits a hot
+    # customer only if both sides of the join come straight from a shuffle.
+    known = materialize(customer_dim.select(F.col("customer_id_old").alias("__sf_known")).distinct(), "known-ids")
     flagged = raw_transaction.join(known, F.col("customer_id") == F.col("__sf_known"), "left")
     reason = (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
@@ -304,6 +306,6 @@ def weighted_sales(raw_transaction: DataFrame, customers: DataFrame) -> DataFram
     rows, the weight carries that count into later aggregates. Sales of unknown or NULL
     customers drop out here, as in the fact.
     """
-    mult = customer_multiplicity(customers)
+    mult = materialize(customer_multiplicity(customers), "weights")  # so that a hot customer can be split
     sales = typed_sales(raw_transaction)
     return sales.join(mult, sales["customer_id"] == mult["__sf_cid"]).drop("__sf_cid")

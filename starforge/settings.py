@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
@@ -27,7 +28,8 @@ def output_root(spark: SparkSession) -> str:
 def dataset_root(spark: SparkSession, source_dir: str) -> str:
     """Output folder for one input dataset, so runs over different inputs never collide."""
     source = source_dir.rstrip("/")
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:10]
+    full = source if urlparse(source).scheme else os.path.abspath(source)
+    tag = hashlib.sha1(full.encode()).hexdigest()[:10]
     return f"{output_root(spark)}/{os.path.basename(source) or 'data'}-{tag}"
 
 
@@ -43,5 +45,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     target = configured or f"{output_root(spark)}/_checkpoints"
+    if not configured and not sc.master.startswith("local") and urlparse(target).scheme in ("", "file"):
+        raise ValueError(f"{target} is a folder of one machine; name a shared one in spark.checkpoint.dir")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target

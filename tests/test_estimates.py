@@ -76,3 +76,9 @@ def test_sample_is_repeatable_and_keeps_no_row_twice(spark, small_dir):
     assert first == again
     available = Counter(tuple(r) for r in raw.collect())
     assert all(n <= available[row] for row, n in first.items())
+
+
+def test_sample_does_not_depend_on_the_layout(spark, small_dir):
+    raw = _sheet(spark, small_dir, "raw_transaction")
+    samples = [sorted(map(str, E.sample_by_status(df, seed=11).collect())) for df in (raw, raw.repartition(7))]
+    assert samples[0] == samples[1]

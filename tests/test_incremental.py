@@ -56,7 +56,10 @@ def test_change_log_matches_brute_force(spark, small_dir):
         per_id.setdefault(row[0], []).append(row)
     expected = set()
     for tid, versions in per_id.items():
-        versions.sort(key=_newest_key, reverse=True)
+        chosen = {}
+        for version in sorted(versions, key=_newest_key):  # one version per stamp, the first sheet's included
+            chosen.setdefault(str(version[-1]), version)
+        versions = list(chosen.values())[::-1]
         for prev, cur in zip(versions, versions[1:]):
             for i, col in enumerate(TRANSACTION_COLUMNS[1:], start=1):
                 if prev[i] != cur[i]:
@@ -65,6 +68,7 @@ def test_change_log_matches_brute_force(spark, small_dir):
     got = {(r.transaction_id, pd.Timestamp(r.extracted_at) if r.extracted_at else None, r.column_name, r.old_value,
             r.new_value) for r in I.transaction_change_log(s["raw_transaction"], s["raw_transaction_next"]).collect()}
     assert got == expected
+    assert all(stamp is not None for _, stamp, *_ in got) and len({g[:3] for g in got}) == len(got)
 
 
 def test_customer_history_chains_versions(spark, small_dir):

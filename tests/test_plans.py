@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from starforge.plans import checks as C
 from starforge.plans import normalise as N
 
@@ -47,3 +49,36 @@ def test_person_dedup_combines_before_the_shuffle(spark, small_dir, capsys):
     raw_customer, _ = _sheets(spark, small_dir)
     plan = _plan(N.person_survivors(raw_customer), capsys)
     assert "partial_min" in plan and "Window" not in plan
+
+
+def test_a_hot_customer_is_split_across_tasks(spark, tmp_path, capsys):
+    """Made-up sales, nearly all of one customer, in several files."""
+    from starforge.spec import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
+    values = {"transaction_date": "2017-02-25", "online_order": "true", "list_price": "1.5", "standard_cost": "1"}
+    sales = spark.range(60_000).select(*[
+        F.sha2(F.col("id").cast("string"), 256).alias(c) if c in ("transaction_id", "brand") else
+        F.when(F.col("id") % 20 > 0, "1").otherwise((F.col("id") % 40).cast("string")).alias(c) if c == "customer_id" else
+        F.lit(values.get(c, "x")).alias(c) for c in TRANSACTION_COLUMNS])
+    sales.repartition(8).write.parquet(str(tmp_path / "sales"))
+    people = spark.range(40).select(*[F.col("id").cast("string").alias(c) if c != "dob" else F.lit("1980-01-01").alias(c)
+                                      for c in CUSTOMER_COLUMNS])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        raw = spark.read.parquet(str(tmp_path / "sales"))
+        for df in (N.weighted_sales(raw, N.customer_members(people)), N.quarantine_transactions(raw, N.customer_members(people))):
+            df.collect()
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_job_reads_only_the_columns_it_needs(spark, small_dir, capsys):
+    from starforge.jobs.checks import check_customer_references
+    plan = _plan(check_customer_references(spark, small_dir), capsys)
+    assert plan.count("ReadSchema: struct<customer_id:string>") == plan.count("ReadSchema") > 0
