@@ -10,18 +10,20 @@ cuts it. The ids are therefore those of the ``tokenizers`` library for the whole
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+
 #: Characters that the split pattern takes for white space (Unicode's White_Space).
 _SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+_SPACES = frozenset("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
-#: Distinct pieces a task remembers; beyond it the memory starts anew (about 60 MB).
-REMEMBERED_PIECES = 300_000
-#: Pieces that are encoded at once.
-ENCODED_AT_ONCE = 20_000
+#: Distinct pieces a task remembers; beyond it, those not met since are forgotten (about 100 MB).
+REMEMBERED_PIECES = 500_000
+#: Pieces that are put together and encoded as one text.
+JOINED_PIECES = 1000
 
 
 class TextEncoder:
@@ -32,25 +34,40 @@ class TextEncoder:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._tokenizer.model._resize_cache(0)  # new pieces come once: its own memory would only cost time
         self._remembered = remembered
-        self._ids: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that begin with a space, written Ġ
+        self._opens[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
+        self.forget()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         pieces = [_PIECES.findall(t) if t else [] for t in texts]
         seen = set().union(*pieces)
-        new = list(seen.difference(self._ids))
-        if len(self._ids) + len(new) > self._remembered:
-            self._ids.clear()
-            new = list(seen)
-        for k in range(0, len(new), ENCODED_AT_ONCE):
-            part = new[k:k + ENCODED_AT_ONCE]
-            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._ids.update((p, array("I", e.ids).tobytes()) for p, e in zip(part, encoded))
+        new = seen.difference(self._ids)
+        if len(self._ids) + len(new) > self._remembered // 2:
+            self._older, self._ids, new = self._ids, {}, seen
+        again = new.intersection(self._older)
+        self._ids.update((p, self._older[p]) for p in again)
+        self._learn(new.difference(again))
         return [b"".join(map(self._ids.__getitem__, p)) for p in pieces]
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode pieces. Those of a space and a word are put together, as a text has them:
+        in their ids, only the first one of each piece begins with a space."""
+        words = [p for p in new if p[0] == " " and p[-1] not in _SPACES]
+        others = [p for p in new if p[0] != " " or p[-1] in _SPACES]
+        joined = [words[k:k + JOINED_PIECES] for k in range(0, len(words), JOINED_PIECES)]
+        for part, encoded in zip(joined, self._tokenizer.encode_batch_fast(list(map("".join, joined)), add_special_tokens=False)):
+            ids = np.array(encoded.ids, "<u4")
+            raw, starts = ids.tobytes(), (4 * np.flatnonzero(self._opens[ids])).tolist()
+            self._ids.update(zip(part, map(raw.__getitem__, map(slice, starts, [*starts[1:], len(raw)]))))
+        for piece, encoded in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._ids[piece] = np.array(encoded.ids, "<u4").tobytes()
 
     def forget(self) -> None:
-        self._ids = {}
+        self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
 
 _encoders: dict[str, TextEncoder] = {}
