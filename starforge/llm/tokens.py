@@ -3,8 +3,8 @@
 A byte-level BPE never merges across the words of its split pattern, so a text's ids are
 its words' ids put together. Most words of a corpus repeat; looking them up costs a
 fraction of encoding them again. The pieces kept here are runs of the tokenizer's own
-split: a piece starts at a space that follows a word, or is white space as that pattern
-cuts it. The ids are therefore those of the ``tokenizers`` library for the whole text.
+split: a piece starts at a space that follows a word, or where letters end, or is white space
+as that pattern cuts it. The ids are therefore those of the ``tokenizers`` library for the whole text.
 """
 
 from __future__ import annotations
@@ -12,16 +12,21 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import islice
 
 import numpy as np
 
 #: Characters that the split pattern takes for white space (Unicode's White_Space).
 _SPACE = "\t-\r \x85\xa0  -     　"
-_PIECES = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+#: Letters that most words are made of, and what else may follow them at the end of a split word.
+_LETTERS, _AFTER = "A-Za-zÀ-ÖØ-öø-ÿ", "\\x00-@\\[-`{-\\x7f" + _SPACE
+_PIECES = re.compile(f" ?[{_LETTERS}]++(?![^{_AFTER}])| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _SPACES = frozenset("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 #: Distinct pieces a task remembers; beyond it, those not met since are forgotten (about 100 MB).
 REMEMBERED_PIECES = 500_000
+#: Of them, those that a worker keeps for its next task (about 20 MB): the first ones met, which are the most frequent.
+KEPT_PIECES = 100_000
 #: Pieces that are put together and encoded as one text.
 JOINED_PIECES = 1000
 
@@ -39,7 +44,8 @@ class TextEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)  # ids that begin with a space, written Ġ
         self._opens[[i for token, i in vocabulary.items() if token[0] == "Ġ"]] = True
-        self.forget()
+        self._ids: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         pieces = [_PIECES.findall(t) if t else [] for t in texts]
@@ -65,9 +71,10 @@ class TextEncoder:
         for piece, encoded in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
             self._ids[piece] = np.array(encoded.ids, "<u4").tobytes()
 
-    def forget(self) -> None:
-        self._ids: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+    def forget(self, kept: int = 0) -> None:
+        """Forget all pieces but the first ``kept``."""
+        self._ids = dict(islice((self._older or self._ids).items(), kept))
+        self._older = {}
 
 
 _encoders: dict[str, TextEncoder] = {}
@@ -75,11 +82,11 @@ _encoders: dict[str, TextEncoder] = {}
 
 @contextmanager
 def encoder(tokenizer_file: str) -> Iterator[TextEncoder]:
-    """This worker's encoder for a tokenizer file. The tokenizer is kept between tasks, the
+    """This worker's encoder for a tokenizer file. The tokenizer is kept between tasks, most
     pieces aren't: the worker may have other work to do next."""
     if tokenizer_file not in _encoders:
         _encoders[tokenizer_file] = TextEncoder(tokenizer_file)
     try:
         yield _encoders[tokenizer_file]
     finally:
-        _encoders[tokenizer_file].forget()
+        _encoders[tokenizer_file].forget(KEPT_PIECES)

@@ -45,11 +45,14 @@ class WaveletMatrix:
         zeros, planes, ranks = [], [], []
         for bit in range(bits - 1, -1, -1):
             one = (ids >> ids.dtype.type(bit)) & ids.dtype.type(1) > 0
-            planes.append(np.packbits(one).tobytes())
-            filled = np.concatenate([one, np.zeros(-len(one) % BLOCK, bool)]).reshape(-1, BLOCK)
-            ranks.append(np.concatenate([[0], np.cumsum(filled.sum(axis=1))]).astype("<u4").tobytes())
-            ids = np.concatenate([ids[~one], ids[one]])
-            zeros.append(int(len(one) - one.sum()))
+            packed = np.packbits(one)
+            planes.append(packed.tobytes())
+            words = np.concatenate([packed, np.zeros(-len(packed) % (BLOCK // 8), np.uint8)]).view(np.uint64)
+            in_block = np.bitwise_count(words).reshape(-1, BLOCK // 64).sum(axis=1, dtype=np.int64)
+            ranks.append(np.concatenate([[0], np.cumsum(in_block)]).astype("<u4").tobytes())
+            left = np.flatnonzero(~one)
+            ids = np.concatenate([ids.take(left), ids.take(np.flatnonzero(one))])
+            zeros.append(len(left))
         return cls(len(ids), zeros, planes, ranks)
 
     def ids(self) -> np.ndarray:
@@ -58,8 +61,8 @@ class WaveletMatrix:
         for bit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             one = np.unpackbits(np.frombuffer(plane, np.uint8), count=self.size).view(bool)
             above = np.empty_like(out)
-            above[~one] = out[:zeros]
-            above[one] = out[zeros:] | np.uint32(1 << bit)
+            above[np.flatnonzero(~one)] = out[:zeros]
+            above[np.flatnonzero(one)] = out[zeros:] | np.uint32(1 << bit)
             out = above
         return out
 
