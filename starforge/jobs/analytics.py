@@ -48,6 +48,13 @@ def product_margin_summary(spark: SparkSession, source_dir: str, stub_ids: Seque
     return A.product_margin_summary(N.weighted_sales(raw_transaction, customers), N.build_product_dim(raw_transaction))
 
 
+def monthly_customer_retention(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:
+    """How many customers buy again in the months after their first purchase, and for how much."""
+    ctx = JobContext(spark, source_dir)
+    customers = N.customer_members(ctx.sheet("raw_customer"), stub_ids)
+    return A.monthly_customer_retention(N.typed_sales(ctx.sheet("raw_transaction")), customers)
+
+
 def export_sales_by_month(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
                           output_dir: str | None = None) -> DataFrame:
     """Write the denormalised sales partitioned by month, replacing earlier output; rows per partition."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.plans.normalise import PRODUCT_ATTRIBUTES, PRODUCT_KEY
+from starforge.plans.normalise import PRODUCT_ATTRIBUTES, PRODUCT_KEY, customer_multiplicity
 from starforge.operators.relational import lookup_key_null_safe
 
 CANCELLED = "cancelled"
@@ -124,6 +124,25 @@ def product_margin_summary(sales: DataFrame, product_dim: DataFrame) -> DataFram
     )
 
 
+def monthly_customer_retention(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase and month since: customers who buy again, and revenue.
+
+    Cancelled sales don't count. Sales become one row per source id and month before the join
+    to the customers; each customer row that holds the id counts as a customer.
+    """
+    month = F.trunc("transaction_date", "month").alias("month")
+    per_id = sales.where(~is_cancelled()).groupBy("customer_id", month).agg(F.sum("list_price").alias("revenue"))
+    rows = customer_multiplicity(customers)
+    bought = per_id.join(rows, per_id["customer_id"] == rows["__sf_cid"]).withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    active = bought.groupBy("cohort_month", "month").agg(
+        F.sum("weight").alias("active_customers"), F.sum(F.col("revenue") * F.col("weight")).alias("revenue"))
+    first = F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers"))
+    return active.withColumn("cohort_size", F.max(first).over(Window.partitionBy("cohort_month"))).select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later"), "cohort_size",
+        "active_customers", (F.col("active_customers") / F.col("cohort_size")).alias("retention"), "revenue")
+
+
 def rows_per_month(written: DataFrame) -> DataFrame:
     """Rows per ``month`` partition of a written folder."""
     return written.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))

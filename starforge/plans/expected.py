@@ -257,6 +257,17 @@ SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, brand,
                                                        AND standard_cost IS NOT NULL), 0.0) AS margin
 FROM star GROUP BY ALL"""
 
+CUSTOMER_RETENTION = f"""{_STAR_CTES},
+live AS (SELECT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS bought, list_price
+         FROM t_transaction WHERE lower(trim(order_status)) IS DISTINCT FROM 'cancelled'),
+joined AS (SELECT customer_id, min(bought) AS cohort_month FROM live GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM joined GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, bought) AS INTEGER) AS months_later, cohort_size,
+       count(DISTINCT customer_id) AS active_customers,
+       count(DISTINCT customer_id) / cohort_size AS retention, sum(list_price) AS revenue
+FROM live JOIN joined USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY cohort_month, bought, cohort_size"""
+
 CUSTOMER_VALUE = f"""{_STAR_CTES}
 SELECT c.customer_id, c.customer_id_old, CAST(count(*) AS BIGINT) AS sales,
        coalesce(sum(t.list_price) FILTER (WHERE lower(trim(t.order_status)) IS DISTINCT FROM 'cancelled'), 0.0)
