@@ -2,9 +2,9 @@
 
 A line that many documents of one host share is furniture: menus, footers, notices. Lines
 are compared by a hash of their normalised text. A line counts once for each different
-document; documents that share their smallest line hash are taken for copies of one text,
-so a text does not lose its lines for having been copied. Lines above the limit are
-removed, and a document of which too little is left is rejected.
+document; documents whose lines are all the same are copies of one text and count once, so
+a text does not lose its lines for having been copied. Lines above the limit are removed,
+and a document of which too little is left is rejected.
 """
 
 from __future__ import annotations
@@ -68,7 +68,7 @@ def _lines(text: Column) -> Column:
 def _judged(documents: DataFrame, host: str, max_line_documents: int, min_left: float) -> DataFrame:
     rows = base_features(documents.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host")))
     rows = materialize(rows.select("doc_id", "host", *COUNTS, *row_key(), _lines(F.col("text")).alias("lines")), "lines")
-    each = (rows.select("host", F.array_min("lines.hash").alias("copy_of"), F.explode(F.array_distinct("lines.hash")).alias("hash"))
+    each = (rows.select("host", F.xxhash64("lines.hash").alias("copy_of"), F.explode(F.array_distinct("lines.hash")).alias("hash"))
             .groupBy("host", "hash", "copy_of").agg(F.lit(1).alias("one")))
     frequent = materialize(each.groupBy("host", "hash").count().where(F.col("count") > max_line_documents).select("host", "hash"), "frequent")
     # Equal rows share their key and count once.

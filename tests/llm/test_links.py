@@ -137,6 +137,15 @@ def test_documents_of_common_lines_are_rejected_but_copies_are_not(spark):
     assert stay.columns == frame.columns and {r.doc_id for r in stay.collect()} == {i for i, k in kept.items() if k}
 
 
+def test_many_shared_lines_and_few_own_ones_are_rejected(spark):
+    # Made-up pages: 20 lines that all pages of the host have, and two of their own.
+    menu = "\n".join(f"menu entry number {k} of this host" for k in range(20))
+    rows = [(i, f"{menu}\nown words {i}\nmore own words {i}", "host") for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert line_frequency.judge_documents(frame).where("kept").isEmpty()
+    assert line_frequency.judge_documents(frame.where("doc_id < 50")).where("not kept").isEmpty()
+
+
 def test_repeated_windows_stay_where_they_occur_first(spark):
     texts = made_up_texts(150)
     frame = spark.createDataFrame([(i, t, "s", "k") for i, t in enumerate(texts)], TEXT_SCHEMA)
