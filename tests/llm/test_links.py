@@ -158,12 +158,22 @@ def test_repeated_windows_stay_where_they_occur_first(spark):
         lines = re.split(r"(?<=\n)|(?<=[.!?] )", text)
         plain = [x.lower().strip(" \n\t\r") for x in lines]
         gone: set[int] = set()
-        for k in range(len(lines) - 2):
-            window = tuple(plain[k:k + 3])
-            if all(window):
-                if window in seen:
-                    gone.update(range(k, k + 3))
-                seen.add(window)
+        filled = [k for k, x in enumerate(plain) if x]
+        covered: set[int] = set()
+        for k in range(len(filled) - 2):
+            window = tuple(plain[j] for j in filled[k:k + 3])
+            if window in seen:
+                covered.update(range(k, k + 3))
+            seen.add(window)
+        for k in covered:  # with the blank lines up to the next covered one
+            gone.update(range(filled[k], filled[k + 1] if k + 1 in covered else filled[k] + 1))
         assert found[i].text == "".join(x for k, x in enumerate(lines) if k not in gone)
         assert found[i].lines_removed == len(gone)
     assert line_windows.remove_repeated_lines(frame.where(F.lit(False))).columns == [*frame.columns, "lines_removed"]
+
+
+def test_a_copy_with_blank_lines_between_its_paragraphs_is_removed(spark):
+    text = "\n\n".join(f"Paragraph {k} has one sentence" for k in range(8))
+    frame = spark.createDataFrame([(1, text, "s", "k"), (2, f"Own start\n\n{text}\n\nOwn end", "s", "k")], TEXT_SCHEMA)
+    found = {r.doc_id: r.text for r in line_windows.remove_repeated_lines(frame).collect()}
+    assert found == {1: text, 2: "Own start\n\n\nOwn end"}
