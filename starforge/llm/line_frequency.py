@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.sizes import small_side
 from starforge.operators.materialize import materialize
 
 #: White space, as a regular expression class.
@@ -58,10 +57,15 @@ def base_features(documents: DataFrame) -> DataFrame:
     return out.withColumn("n_repeat_words", count(F.coalesce(covered, F.lit(0)))).drop("__windows", "__sorted")
 
 
-def _lines(text: Column) -> Column:
-    """Hash and words of every line that has a word, after folding case and white space."""
+def _folded(text: Column) -> Column:
+    """Every line after folding case and white space."""
     folded = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09\x0B-\x0D]+", " ")
-    lines = F.filter(F.transform(F.split(folded, "\n"), F.trim), lambda x: x != "")
+    return F.transform(F.split(folded, "\n"), F.trim)
+
+
+def _lines(text: Column) -> Column:
+    """Hash and words of every line that has a word."""
+    lines = F.filter(_folded(text), lambda x: x != "")
     return F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("hash"), F.size(F.split(x, " ")).alias("words")))
 
 
@@ -75,7 +79,7 @@ def _judged(documents: DataFrame, host: str, max_line_documents: int, min_left:
     removed = (rows.select("key", "text_key", "host", "lines").distinct()
                .select("key", "text_key", "host", F.explode("lines").alias("line"))
                .select("key", "text_key", "host", "line.*").join(frequent, ["host", "hash"])
-               .groupBy("key", "text_key", "host").agg(F.sum("words").alias("removed")))
+               .groupBy("key", "text_key", "host").agg(F.sum("words").alias("removed"), F.collect_set("hash").alias("frequent")))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return (rows.drop("lines").join(removed, ["key", "text_key", "host"], "left")
@@ -97,11 +101,23 @@ def judge_documents(documents: DataFrame, host: str = "source", max_line_documen
 
 def keep_good_documents(documents: DataFrame, host: str = "source", max_line_documents: int = MAX_LINE_DOCUMENTS,
                         min_left: float = MIN_LEFT) -> DataFrame:
-    """The rows of ``documents`` that ``judge_documents`` keeps, with their texts and columns as they are."""
+    """The rows of ``documents`` that ``judge_documents`` keeps, without the lines above the limit.
+
+    A column n_chars, if there is one, follows a text that lost lines; all else stays as it is.
+    """
     judged = _judged(documents, host, max_line_documents, min_left)
-    rejected = materialize(judged.where(~F.col("kept")).select(
-        F.col("key").alias("__key"), F.col("text_key").alias("__text_key"), F.col("host").alias("__host")).distinct(), "rejected")
+    changed = materialize(judged.where(~F.col("kept") | F.col("frequent").isNotNull()).select(
+        F.col("key").alias("__key"), F.col("text_key").alias("__text_key"), F.col("host").alias("__host"),
+        F.col("kept").alias("__kept"), F.when(F.col("kept"), F.col("frequent")).alias("__frequent"))
+        .dropDuplicates(["__key", "__text_key", "__host"]), "changed")
     names = documents.columns
     keyed = documents.withColumns({"__key": row_key()[0], "__text_key": row_key()[1],
                                    "__host": F.coalesce(F.col(host).cast("string"), F.lit(""))})
-    return keyed.join(small_side(rejected), ["__key", "__text_key", "__host"], "left_anti").select(names)
+    stay = keyed.join(changed, ["__key", "__text_key", "__host"], "left").where(F.coalesce("__kept", F.lit(True)))
+    left = F.zip_with(F.split("text", "\n"), _folded(F.col("text")),
+                      lambda line, folded: F.when(~F.array_contains("__frequent", F.xxhash64(folded)), line))
+    cut = F.col("__frequent").isNotNull()
+    stay = stay.withColumn("text", F.when(cut, F.array_join(left, "\n")).otherwise(F.col("text")))
+    if "n_chars" in names:
+        stay = stay.withColumn("n_chars", F.when(cut, F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return stay.select(names)

@@ -137,6 +137,15 @@ def test_documents_of_common_lines_are_rejected_but_copies_are_not(spark):
     assert stay.columns == frame.columns and {r.doc_id for r in stay.collect()} == {i for i, k in kept.items() if k}
 
 
+def test_kept_documents_lose_the_lines_that_their_host_repeats(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(30))
+    rows = [(i, f"{own(i)}\n\n Imprint and  contact\nLast {i}", "host", 7) for i in range(8)] + [(9, own(9), "host", 7)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    found = {r.doc_id: (r.text, r.n_chars) for r in line_frequency.keep_good_documents(frame, max_line_documents=6).collect()}
+    want = {i: f"{own(i)}\n\nLast {i}" for i in range(8)}
+    assert found == {i: (t, len(t)) for i, t in want.items()} | {9: (own(9), 7)}
+
+
 def test_many_shared_lines_and_few_own_ones_are_rejected(spark):
     # Made-up pages: 20 lines that all pages of the host have, and two of their own.
     menu = "\n".join(f"menu entry number {k} of this host" for k in range(20))
