@@ -4,11 +4,16 @@ Every three consecutive lines of a text are hashed together; blank lines between
 count, and go with the lines around them. A window that occurs more than
 once anywhere stays where it occurs first, by document id and place; the lines of its later
 occurrences are removed, overlapping windows as one stretch. Long paragraphs are cut into
-lines at the ends of sentences, so a repeated passage is found within a paragraph too.
+lines at the ends of sentences, and sentences at words whose hash is the smallest around, every
+seven words on average. The words themselves decide, so a repeated passage is cut alike wherever
+it stands, and one of over 50 words nearly always holds three whole lines.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,23 +21,36 @@ from starforge.llm.line_frequency import row_key
 from starforge.operators.materialize import materialize
 
 WINDOW_LINES = 3
-#: A line ends after a line break, or after a full stop, exclamation or question mark and a space.
-#: The first part of the pattern only makes it fast: most places fail it at once.
-LINE_END = r"(?<=[\n ])(?<=\n|[.!?] )"
+#: A word ends after a space or a line break; Chinese and Japanese characters are a word each.
+WORD_END = r"(?<=[ \n\u3001-\u9FFF\uFF01-\uFF60])"
+#: A line ends after these words in any case.
+LAST_WORD = r"\n$|[.!?] $|[\u3002\uFF01\uFF1F]$"
+#: Words before and after the last word of a line that have larger hashes, unless LAST_WORD fits it.
+AROUND = 3
 
 
-def _lines(text: Column) -> Column:
-    """The lines of a text with their ends; together they are the text."""
-    return F.split(text, LINE_END)
+def _with_lines(texts: DataFrame) -> DataFrame:
+    """``texts`` with __lines, the lines of ``text`` with their ends; together they are the text."""
+    # Each column is read more than once by the next step, so that none is computed anew for every word.
+    sentence_end, last = F.lit(-2 ** 63), F.size("__weights") - 1
+    weight = lambda w, i: F.when(w.rlike(LAST_WORD), sentence_end).otherwise(F.xxhash64(F.lower(w), F.lower(F.get("__words", i + 1))))
+    smallest = lambda w, i: reduce(and_, [w < F.coalesce(F.get("__weights", i + d), F.lit(2 ** 63 - 1))
+                                          for k in range(1, AROUND + 1) for d in (-k, k)])
+    ends = F.transform("__weights", lambda w, i: F.when((w == sentence_end) | (i == last) | smallest(w, i), i))
+    start = lambda k: F.when(k == 0, 0).otherwise(F.get("__ends", k - 1) + 1)
+    lines = F.transform("__ends", lambda end, k: F.array_join(F.slice("__words", start(k) + 1, end + 1 - start(k)), ""))
+    return (texts.withColumn("__words", F.split("text", WORD_END)).withColumn("__weights", F.transform("__words", weight))
+            .withColumn("__ends", F.filter(ends, lambda i: i.isNotNull())).withColumn("__lines", lines)
+            .drop("__words", "__weights", "__ends"))
 
 
 def _stripped(line: Column) -> Column:
     return F.btrim(line, F.lit(" \n\t\r"))
 
 
-def _line_hashes(text: Column) -> Column:
+def _line_hashes(lines: str) -> Column:
     """Hash of each line that isn't blank, without its case and end."""
-    return F.transform(F.filter(F.transform(_lines(F.lower(text)), _stripped), lambda x: x != ""), lambda x: F.xxhash64(x))
+    return F.transform(F.filter(F.transform(lines, lambda x: _stripped(F.lower(x))), lambda x: x != ""), lambda x: F.xxhash64(x))
 
 
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -43,8 +61,10 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     that repeat the same id and text are the same occurrence and stay alike.
     """
     kept = documents.drop("lines_removed")
-    rows = kept.where(F.col("text").isNotNull()).select(*row_key(), _line_hashes(F.col("text")).alias("h"))
-    rows = materialize(rows.where(F.size("h") >= WINDOW_LINES), "line-hashes")
+    texts = _with_lines(kept.where(F.col("text").isNotNull()).select("text", *row_key()))
+    rows = texts.select("key", "text_key", _line_hashes("__lines").alias("h"))
+    # The condition comes after the files, or else it would have the words split anew inside its loops.
+    rows = materialize(rows, "line-hashes").where(F.size("h") >= WINDOW_LINES)
     window = lambda h, i: F.xxhash64(F.get(h, i), F.get(h, i + 1), F.get(h, i + 2))
     places = F.transform(F.slice("h", 1, F.size("h") - (WINDOW_LINES - 1)),
                          lambda _, i: F.struct(window(F.col("h"), i).alias("window"), i.alias("at")))
@@ -68,8 +88,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     joined = kept.withColumns({"__key": row_key()[0], "__text_key": row_key()[1]}).join(
         later, ["__key", "__text_key"], "left")
     places = F.filter(F.transform("__lines", lambda x, i: F.when(_stripped(x) != "", i)), lambda i: i.isNotNull())
-    cut = (joined.withColumn("__lines", F.when(F.col("__starts").isNotNull(), _lines(F.col("text"))))
-           .withColumn("__places", places)
+    affected = joined.withColumns({"__text": F.col("text"), "text": F.when(F.col("__starts").isNotNull(), F.col("text"))})
+    cut = (_with_lines(affected).withColumn("text", F.col("__text")).withColumn("__places", places)
            .withColumn("__left", F.when(F.col("__starts").isNotNull(), F.flatten(parts))))
     text = F.when(F.col("__starts").isNull(), F.col("text")).otherwise(F.array_join("__left", ""))
     return cut.withColumn("text", text).withColumn(

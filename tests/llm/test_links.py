@@ -155,6 +155,23 @@ def test_many_shared_lines_and_few_own_ones_are_rejected(spark):
     assert line_frequency.judge_documents(frame.where("doc_id < 50")).where("not kept").isEmpty()
 
 
+def cut_lines(text: str) -> list[str]:
+    """Lines end with sentences, and after a word whose hash with the next is smaller than three on either side."""
+    words = re.split(r"(?<=[ \n])", text)
+    weights = []
+    for i, word in enumerate(words):
+        digest = 42
+        for w in words[i:i + 2]:
+            digest = xxhash.xxh64_intdigest(w.lower(), digest)
+        weights.append(-2 ** 63 if re.search(r"\n\Z|[.!?] \Z", word) else digest - (digest >> 63 << 64))
+    lines = [""]
+    for i, (word, weight) in enumerate(zip(words, weights)):
+        lines[-1] += word
+        if i + 1 < len(words) and (weight == -2 ** 63 or all(weight < w for w in weights[max(0, i - 3):i] + weights[i + 1:i + 4])):
+            lines.append("")
+    return lines
+
+
 def test_repeated_windows_stay_where_they_occur_first(spark):
     texts = made_up_texts(150)
     frame = spark.createDataFrame([(i, t, "s", "k") for i, t in enumerate(texts)], TEXT_SCHEMA)
@@ -164,7 +181,7 @@ def test_repeated_windows_stay_where_they_occur_first(spark):
         if text is None:
             assert found[i].text is None
             continue
-        lines = re.split(r"(?<=\n)|(?<=[.!?] )", text)
+        lines = cut_lines(text)
         plain = [x.lower().strip(" \n\t\r") for x in lines]
         gone: set[int] = set()
         filled = [k for k, x in enumerate(plain) if x]
@@ -186,3 +203,18 @@ def test_a_copy_with_blank_lines_between_its_paragraphs_is_removed(spark):
     frame = spark.createDataFrame([(1, text, "s", "k"), (2, f"Own start\n\n{text}\n\nOwn end", "s", "k")], TEXT_SCHEMA)
     found = {r.doc_id: r.text for r in line_windows.remove_repeated_lines(frame).collect()}
     assert found == {1: text, 2: "Own start\n\n\nOwn end"}
+
+
+@pytest.mark.parametrize("space", [" ", ""])
+def test_a_long_passage_without_sentence_ends_is_found(spark, space):
+    # Made-up words, or Chinese characters without spaces; every two texts share 70 of them in the middle.
+    rnd = random.Random(9)
+    word = (lambda: "".join(rnd.choice("aeioulmnrst") for _ in range(6))) if space else (lambda: chr(rnd.randrange(0x4E00, 0x9FA0)))
+    make = lambda n: [word() for _ in range(n)]
+    rows = []
+    for i in range(0, 100, 2):
+        shared = make(70)
+        rows += [(i + k, space.join(make(15) + shared + make(15)), "s", "k") for k in range(2)]
+    found = line_windows.remove_repeated_lines(spark.createDataFrame(rows, TEXT_SCHEMA)).collect()
+    assert all(r.lines_removed == 0 for r in found if r.doc_id % 2 == 0)
+    assert sum(r.lines_removed >= 3 for r in found if r.doc_id % 2) >= 48
