@@ -12,8 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (cross_parsing, kneser_ney, line_frequency, line_windows, merge_dropout, multi_index, packing,
-                           simhash_trie, url_filter, wavelet)
+from starforge.llm import (cross_parsing, decontamination, kneser_ney, line_frequency, line_windows, merge_dropout, multi_index,
+                           packing, simhash_trie, url_filter, wavelet)
 from starforge.settings import ensure_checkpoint_dir
 from starforge.sources.tables import read_sheet
 
@@ -91,3 +91,8 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of three lines or more that an earlier place already has."""
     return line_windows.remove_repeated_lines(read_sheet(spark, folder, "documents")).select("doc_id", "text", "lines_removed")
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a run of ten words of a benchmark item."""
+    return decontamination.find_contamination(read_sheet(spark, folder, "documents"), read_sheet(spark, folder, "benchmark"))

@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Each key sets four bits within one word of 64, so a look-up touches a single word.
-BITS_PER_KEY = 16
-#: The filter grows with the list up to this many words (2 MB); a longer list only lets more false hits through to the join.
-MAX_WORDS = 1 << 18
+from starforge.llm.bloom import blocked_bloom
+from starforge.operators.materialize import materialize
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -39,13 +38,6 @@ def _parents(host: Column, path: Column) -> Column:
     return F.flatten(F.transform(hosts, lambda h: F.transform(paths, lambda p: F.concat(h, p))))
 
 
-def _bits(key: Column) -> Column:
-    """The four bits of a key within its word, by another hash than the one that picks the word."""
-    place = lambda s: F.shiftrightunsigned(F.hash(key), s).bitwiseAND(F.lit(63))
-    one = [F.call_function("shiftleft", F.lit(1).cast("long"), place(s)) for s in (0, 6, 12, 18)]
-    return one[0].bitwiseOR(one[1]).bitwiseOR(one[2]).bitwiseOR(one[3])
-
-
 def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") -> DataFrame:
     """page_id, host, path, rule and verdict of every row of ``pages`` (page_id, url).
 
@@ -53,15 +45,9 @@ def judge_urls(pages: DataFrame, listed: DataFrame, otherwise: str = "allow") ->
     urls the smallest verdict counts. A page that no listed URL covers, a NULL url among
     them, has rule NULL and the verdict ``otherwise``. Repeated rows are each returned.
     """
-    spark = pages.sparkSession
     listed = listed.where(F.col("url").isNotNull()).groupBy("url").agg(F.min("verdict").alias("verdict"))
-    words = min(MAX_WORDS, max(1, listed.count() * BITS_PER_KEY // 64))
-    word = lambda key: F.pmod(F.xxhash64(key), F.lit(words)).cast("int")
-    filled = listed.groupBy(word(F.col("url")).cast("long").alias("id")).agg(F.bit_or(_bits(F.col("url"))).alias("bits"))
-    bloom = (spark.range(words).join(filled, "id", "left")
-             .agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("w"))
-             .select(F.col("w.bits")).scalar())
-    passes = lambda key: F.get(bloom, word(key)).bitwiseAND(_bits(key)) == _bits(key)
+    listed = materialize(listed, "listed-urls")  # so that a URL which very many pages hit can be split in the join
+    passes = blocked_bloom(listed.select("url"))
 
     rows = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"),
                         F.monotonically_increasing_id().alias("row"))
