@@ -55,6 +55,13 @@ def monthly_customer_retention(spark: SparkSession, source_dir: str, stub_ids: S
     return A.monthly_customer_retention(N.typed_sales(ctx.sheet("raw_transaction")), customers)
 
 
+def products_bought_together(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:
+    """Pairs of products that the same customers bought, and how far that exceeds chance."""
+    ctx = JobContext(spark, source_dir)
+    customers = N.customer_members(ctx.sheet("raw_customer"), stub_ids)
+    return A.products_bought_together(N.typed_sales(ctx.sheet("raw_transaction")), customers)
+
+
 def export_sales_by_month(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
                           output_dir: str | None = None) -> DataFrame:
     """Write the denormalised sales partitioned by month, replacing earlier output; rows per partition."""

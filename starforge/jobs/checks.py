@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starforge.jobs.context import JobContext
 from starforge.plans import checks as C
+from starforge.plans.dependencies import column_dependencies
+from starforge.spec import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
 
 
 def _sheets(spark, source_dir, *names):
@@ -86,3 +88,10 @@ def canonical_numeric_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def double_as_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Converted price doubles printed with shortest round-trip digits."""
     return C.double_as_text(*_sheets(spark, source_dir, "raw_transaction"))
+
+
+def find_column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every ordered pair of columns of a sheet: does the first determine the second, and how many rows stand against it?"""
+    ctx = JobContext(spark, source_dir)
+    return column_dependencies(ctx.sheet("raw_customer"), "raw_customer", CUSTOMER_COLUMNS).unionByName(
+        column_dependencies(ctx.sheet("raw_transaction"), "raw_transaction", TRANSACTION_COLUMNS))

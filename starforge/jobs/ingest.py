@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.jobs.context import JobContext
+from starforge.jobs.normalise import check_star
 from starforge.operators.materialize import materialize
+from starforge.plans import normalise as N
+from starforge.plans import reconcile as R
 from starforge.sources import exports as X
-from starforge.spec import CUSTOMER_COLUMNS, SHEET_COLUMNS, TRANSACTION_COLUMNS
+from starforge.spec import CUSTOMER_COLUMNS, DEFAULT_STUB_IDS, SHEET_COLUMNS, TRANSACTION_COLUMNS
 
 STAGED_TABLES = {"customer": "staged_customer", "transaction": "staged_transaction"}
 
@@ -99,6 +103,42 @@ def ingest_exports(spark: SparkSession, source_dir: str, output_dir: str | None
     return ctx.store.read("ingest_report")
 
 
+LINEAGE = ["file_id", "row_number"]
+
+
+def load_exported_files(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
+                        output_dir: str | None = None) -> DataFrame:
+    """From exported files to the star: stage, normalise, reconcile, and trace every loaded sale to its file and row.
+
+    All files are staged, but an export that was delivered twice is loaded once. The star,
+    its quarantines (with file and row number) and the table sales_lineage are published
+    together, after the key checks; the reconciliations compare staged and loaded rows.
+    """
+    ingest_exports(spark, source_dir, output_dir)
+    ctx = JobContext(spark, source_dir, output_dir)
+    staged_customer, staged_transaction = ctx.store.read_together(*STAGED_TABLES.values())
+    delivered = materialize(X.first_copies(_files(ctx)), "deliveries")
+    raw_customer = staged_customer.join(delivered, "file_id", "left_semi")
+    raw_transaction = staged_transaction.join(delivered, "file_id", "left_semi")
+    customer = materialize(N.build_customer_dim(raw_customer, stub_ids), "customers")
+    product = materialize(N.build_product_dim(raw_transaction), "products")
+    sales = materialize(N.build_transaction_fact(raw_transaction, product, customer, LINEAGE), "sales")
+    fact = sales.select(*N.FACT_COLUMNS)
+    loaded = R.star_sales(fact, product, customer)
+    ctx.store.publish({
+        "t_customer": customer, "t_product": product, "t_transaction": fact,
+        "sales_lineage": sales.select("transaction_id", *LINEAGE),
+        "customer_quarantine": N.customer_conversion_failures(raw_customer, LINEAGE),
+        "transaction_quarantine": N.quarantine_transactions(raw_transaction, customer, LINEAGE),
+        "staged_customer_count_check": R.reconcile_customer_counts(raw_customer, customer),
+        "staged_transaction_count_check": R.reconcile_transaction_counts(raw_transaction, fact),
+        "staged_customer_differences": R.reconcile_customers_two_way(raw_customer, customer),
+        "staged_transaction_differences": R.reconcile_transactions_two_way(raw_transaction, loaded),
+    }, validate=check_star)
+    fact, lineage = ctx.store.read_together("t_transaction", "sales_lineage")
+    return fact.join(lineage, "transaction_id").select(*LINEAGE, *N.FACT_COLUMNS)
+
+
 def ingest_new_exports(spark: SparkSession, source_dir: str, done_before: dt.datetime,
                        output_dir: str | None = None) -> DataFrame:
     """Resume an ingest: files exported before ``done_before`` are already staged.

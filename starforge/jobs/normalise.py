@@ -34,7 +34,7 @@ def build_product_dim(spark: SparkSession, source_dir: str, output_dir: str | No
     return ctx.store.read("t_product")
 
 
-def _check_star(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def check_star(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Stop the publish on a broken key or foreign key; required columns left empty by the
     sheet are kept as findings in the constraint report instead."""
     findings = star_violations(tables["t_customer"], tables["t_product"], tables["t_transaction"]).collect()
@@ -59,7 +59,7 @@ def publish_star(ctx: JobContext, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) ->
         "t_transaction": fact,
         "customer_quarantine": N.customer_conversion_failures(raw_customer),
         "transaction_quarantine": N.quarantine_transactions(raw_transaction, customer),
-    }, validate=_check_star)
+    }, validate=check_star)
 
 
 def build_transaction_fact(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
@@ -184,7 +184,7 @@ def checked_insert_transactions(spark: SparkSession, source_dir: str, stub_ids:
                 assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:], start=top + 1).select(*N.FACT_COLUMNS))
         else:
             appended = assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:]).select(*N.FACT_COLUMNS)
-        ctx.store.publish({"t_customer": customers, "t_product": products, "t_transaction": appended}, validate=_check_star)
+        ctx.store.publish({"t_customer": customers, "t_product": products, "t_transaction": appended}, validate=check_star)
     return spark.createDataFrame([tuple(r) for r in found], "rule string, column_name string, violations bigint")
 
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.functions import is_blank
+from starforge.operators.materialize import materialize
 from starforge.plans.normalise import PRODUCT_ATTRIBUTES, PRODUCT_KEY, customer_multiplicity
 from starforge.operators.relational import lookup_key_null_safe
 
@@ -146,3 +148,28 @@ def monthly_customer_retention(sales: DataFrame, customers: DataFrame) -> DataFr
 def rows_per_month(written: DataFrame) -> DataFrame:
     """Rows per ``month`` partition of a written folder."""
     return written.groupBy("month").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def products_bought_together(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per pair of source product ids: customers who bought both, each one, and the lift over chance.
+
+    ``sales`` are typed sales; cancelled ones and those without a product id don't count.
+    Sales shrink to distinct products per customer before any pair is formed, so an account
+    with very many sales costs no more than its products do.
+    """
+    bought = sales.where(~is_cancelled() & F.col("product_id").isNotNull() & ~is_blank("product_id"))
+    bought = bought.select("customer_id", "product_id").distinct()
+    rows = customer_multiplicity(customers)  # customers that share a source id all bought its products
+    baskets = materialize(
+        bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        .join(rows, F.col("customer_id") == F.col("__sf_cid")).select("products", "weight"), "baskets")
+    each = baskets.select("weight", F.explode("products").alias("product")).groupBy("product").agg(F.sum("weight").alias("customers"))
+    later = lambda k: F.slice("products", k + 2, F.size("products"))
+    pairs = F.flatten(F.transform("products", lambda a, k: F.transform(later(k), lambda b: F.struct(a.alias("product_a"), b.alias("product_b")))))
+    both = (baskets.where(F.size("products") > 1).select("weight", F.explode(pairs).alias("p")).select("weight", "p.*")
+            .groupBy("product_a", "product_b").agg(F.sum("weight").alias("customers_both")))
+    all_customers = baskets.agg(F.sum("weight")).scalar()
+    one = lambda side: each.select(F.col("product").alias(f"product_{side}"), F.col("customers").alias(f"customers_{side}"))
+    lift = F.col("customers_both") * all_customers / (F.col("customers_a").cast("double") * F.col("customers_b"))
+    return both.join(one("a"), "product_a").join(one("b"), "product_b").select(
+        "product_a", "product_b", "customers_both", "customers_a", "customers_b", lift.alias("lift"))

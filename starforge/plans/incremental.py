@@ -9,13 +9,16 @@ windows partitioned by source id; no step orders the whole table on one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions import date_is_valid, int_is_valid
 from starforge.operators.keys import assign_surrogate_keys
+from starforge.operators.materialize import materialize
 from starforge.operators.relational import distinct_on, null_safe_equal_all
 from starforge.plans import normalise as N
 from starforge.spec import CUSTOMER_COLUMNS, DEFAULT_STUB_IDS, PERSON_KEY, PRODUCT_KEY, TRANSACTION_COLUMNS
@@ -46,6 +49,13 @@ def latest_transaction_versions(raw_transaction: DataFrame, raw_transaction_next
     return latest_per_id(cands, "transaction_id", TRANSACTION_COLUMNS)
 
 
+def latest_customer_versions(raw_customer: DataFrame, raw_customer_next: DataFrame) -> DataFrame:
+    """One row per non-NULL source customer id, the latest of the sheet and the extract, as text."""
+    rows = raw_customer.select(*CUSTOMER_COLUMNS, F.lit(None).cast("timestamp").alias("extracted_at")).unionByName(
+        raw_customer_next.select(*CUSTOMER_COLUMNS, "extracted_at"))
+    return latest_per_id(rows, "customer_id", CUSTOMER_COLUMNS)
+
+
 def transaction_change_log(raw_transaction: DataFrame, raw_transaction_next: DataFrame) -> DataFrame:
     """Every column value a later version changes, with old and new text.
 
@@ -156,40 +166,98 @@ def extend_product_dim(product_dim: DataFrame, raw_transaction_next: DataFrame)
 def merge_fact(fact: DataFrame, latest: DataFrame, product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
     """Upsert the latest extract row per source id into the fact.
 
-    A row that loads replaces every fact row of its id, keeping the smallest of their
-    surrogates; new ids (and any extra customer matches) take keys after the largest,
-    in id text order. A row that does not load leaves the fact as it was.
+    A row that loads replaces every fact row of its id. Its rows, one per matching customer,
+    take over their surrogates, smallest first; rows left without one take keys after the
+    largest, in id text order. A row that does not load leaves the fact as it was. Merging
+    the same rows again therefore changes nothing.
     """
-    loaded = N.loaded_sales(latest.select(*TRANSACTION_COLUMNS), product_dim, customer_dim)
-    keep = fact.groupBy(F.col("transaction_id_old").alias("__id")).agg(F.min("transaction_id").alias("__keep"))
-    rank = F.row_number().over(Window.partitionBy("transaction_id_old").orderBy("customer_id", "product_id"))
-    ranked = loaded.join(keep, loaded["transaction_id_old"] == keep["__id"], "left").select(
-        *loaded.columns, "__keep", rank.alias("__rank"))
-    replaced = ranked.where(F.col("__keep").isNotNull() & (F.col("__rank") == 1)).select(
-        F.col("__keep").alias("transaction_id"), *loaded.columns)
-    extra = ranked.where(F.col("__keep").isNull() | (F.col("__rank") > 1)).select(*loaded.columns)
+    loaded = materialize(N.loaded_sales(latest.select(*TRANSACTION_COLUMNS), product_dim, customer_dim), "updates")
+    touched = loaded.select(F.col("transaction_id_old").alias("__id")).distinct()
+    of_touched = fact["transaction_id_old"] == touched["__id"]
+    # An id has one row per customer that shares its source customer id, so each window is small.
+    by_id = lambda *order: F.row_number().over(Window.partitionBy("__id").orderBy(*order))
+    old = fact.join(touched, of_touched).select("__id", F.col("transaction_id").alias("__key"), by_id("transaction_id").alias("__rank"))
+    new = loaded.withColumn("__id", F.col("transaction_id_old")).withColumn("__rank", by_id("customer_id", "product_id"))
+    keyed = materialize(new.join(old, ["__id", "__rank"], "left"), "keyed-updates")
+    replaced = keyed.where(F.col("__key").isNotNull()).select(F.col("__key").alias("transaction_id"), *loaded.columns)
+    fresh = keyed.where(F.col("__key").isNull()).select(*loaded.columns)
     top = fact.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).scalar()
-    added = assign_surrogate_keys(extra, "transaction_id", N.FACT_COLUMNS[1:], start=top + 1)
-    touched = loaded.select(F.col("transaction_id_old").alias("__touched")).distinct()
-    kept = fact.join(touched, fact["transaction_id_old"] == touched["__touched"], "left_anti")
+    order = ["transaction_id_old", "customer_id", *[c for c in N.FACT_COLUMNS[1:] if c not in ("transaction_id_old", "customer_id")]]
+    added = assign_surrogate_keys(fresh, "transaction_id", order, start=top + 1)
+    kept = fact.join(touched, of_touched, "left_anti")
     return kept.select(*N.FACT_COLUMNS).unionByName(replaced.select(*N.FACT_COLUMNS)).unionByName(
         added.select(*N.FACT_COLUMNS))
 
 
+@dataclass
+class Star:
+    """The three tables with what later updates need: customers are kept by their source texts."""
+
+    customer_texts: DataFrame
+    product: DataFrame
+    fact: DataFrame
+
+    @property
+    def customer(self) -> DataFrame:
+        return typed_customer_dim(self.customer_texts)
+
+
+def first_star(raw_customer: DataFrame, raw_transaction: DataFrame, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> Star:
+    """The tables of the first sheets. Dimensions are written down, since every later step reads them."""
+    texts = materialize(customer_dim_texts(raw_customer, stub_ids), "customers")
+    product = materialize(N.build_product_dim(raw_transaction), "products")
+    return Star(texts, product, N.build_transaction_fact(raw_transaction, product, typed_customer_dim(texts)))
+
+
+def update_star(star: Star, raw_customer_next: DataFrame, raw_transaction_next: DataFrame) -> tuple[Star, DataFrame]:
+    """The tables after both extracts, and the latest sales of the extract that don't load, with the reason.
+
+    Surrogates stay; new rows get the ones after the largest. The same extracts again change nothing.
+    """
+    texts = materialize(merge_customer_texts(star.customer_texts, raw_customer_next), "customers")
+    product = materialize(extend_product_dim(star.product, raw_transaction_next), "products")
+    latest = materialize(latest_per_id(raw_transaction_next.select(*TRANSACTION_COLUMNS, "extracted_at"), "transaction_id",
+                                       TRANSACTION_COLUMNS), "latest-sales")
+    customer = typed_customer_dim(texts)
+    rejected = N.quarantine_transactions(latest.select(*TRANSACTION_COLUMNS), customer)
+    return Star(texts, product, merge_fact(star.fact, latest, product, customer)), rejected
+
+
 def merge_transactions(raw_customer: DataFrame, raw_customer_next: DataFrame, raw_transaction: DataFrame,
                        raw_transaction_next: DataFrame, stub_ids: Sequence[str] = DEFAULT_STUB_IDS):
     """Returns (merged customers, merged products, merged fact, quarantined updates)."""
-    base_text = customer_dim_texts(raw_customer, stub_ids)
-    customers_before = typed_customer_dim(base_text)
-    customers = typed_customer_dim(merge_customer_texts(base_text, raw_customer_next))
-    products_before = N.build_product_dim(raw_transaction)
-    products = extend_product_dim(products_before, raw_transaction_next)
-    fact = N.build_transaction_fact(raw_transaction, products_before, customers_before)
-    latest = latest_per_id(raw_transaction_next.select(*TRANSACTION_COLUMNS, "extracted_at"), "transaction_id",
-                           TRANSACTION_COLUMNS)
-    merged = merge_fact(fact, latest, products, customers)
-    rejected = N.quarantine_transactions(latest.select(*TRANSACTION_COLUMNS), customers)
-    return customers, products, merged, rejected
+    star, rejected = update_star(first_star(raw_customer, raw_transaction, stub_ids), raw_customer_next, raw_transaction_next)
+    return star.customer, star.product, star.fact, rejected
+
+
+def with_source_id(raw_customer_next: DataFrame, raw_transaction_next: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both extracts without the rows that name no customer or sale to bring up to date."""
+    return (raw_customer_next.where(F.col("customer_id").isNotNull()),
+            raw_transaction_next.where(F.col("transaction_id").isNotNull()))
+
+
+def sales_as_of(raw_customer: DataFrame, raw_customer_next: DataFrame, raw_transaction: DataFrame,
+                raw_transaction_next: DataFrame, as_of: dt.datetime, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:
+    """Every sale with its product and customer as they were known at ``as_of``.
+
+    Only extract rows stamped up to then take part, so later ones never change the result.
+    """
+    known = F.col("extracted_at") <= F.lit(as_of)
+    extracts = with_source_id(raw_customer_next.where(known), raw_transaction_next.where(known))
+    star, _ = update_star(first_star(raw_customer, raw_transaction, stub_ids), *extracts)
+    return N.denormalize(star.fact, star.product, star.customer)
+
+
+def row_changes(table: str, before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """One row that counts what changed between two versions of a table, by its surrogate key."""
+    others = [c for c in before.columns if c != key]
+    old = before.select(key, F.struct(*others).alias("old"))
+    new = after.select(key, F.struct(*others).alias("new"))
+    had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
+    return old.join(new, key, "full_outer").agg(
+        F.count_if(had).alias("rows_before"), F.count_if(~had).alias("rows_added"), F.count_if(~has).alias("rows_removed"),
+        F.count_if(had & has & (F.col("old") != F.col("new"))).alias("rows_changed"), F.count_if(has).alias("rows_after"),
+    ).select(F.lit(table).alias("table_name"), "*")
 
 
 def resolve_late_customers(raw_customer: DataFrame, raw_customer_next: DataFrame, raw_transaction: DataFrame,

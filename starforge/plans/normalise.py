@@ -77,13 +77,13 @@ def convert_customers(raw_customer: DataFrame) -> DataFrame:
     )
 
 
-def customer_conversion_failures(raw_customer: DataFrame) -> DataFrame:
-    """Customer rows that cannot load, all 15 texts unchanged, with the failing column."""
+def customer_conversion_failures(raw_customer: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Customer rows that cannot load, all 15 texts and ``carried`` columns unchanged, with the failing column."""
     error = (
         F.when(~date_is_valid("dob"), F.lit("dob"))
         .when(~int_is_valid("property_valuation"), F.lit("property_valuation"))
     )
-    return raw_customer.select(*CUSTOMER_COLUMNS, error.alias("reason")).where(F.col("reason").isNotNull())
+    return raw_customer.select(*carried, *CUSTOMER_COLUMNS, error.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def person_survivors(raw_customer: DataFrame) -> DataFrame:
@@ -216,8 +216,12 @@ def resolve_customers(raw_transaction: DataFrame, customer_dim: DataFrame, as_na
     return lookup_key(raw_transaction, customer_dim, ("customer_id", "customer_id_old"), "customer_id", as_name)
 
 
-def loaded_sales(raw_transaction: DataFrame, product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
-    """The fact rows before numbering: one per loadable raw row and matching customer."""
+def loaded_sales(raw_transaction: DataFrame, product_dim: DataFrame, customer_dim: DataFrame,
+                 carried: Sequence[str] = ()) -> DataFrame:
+    """The fact rows before numbering: one per loadable raw row and matching customer.
+
+    Further columns of the raw rows, such as their file and row number, can be ``carried`` along.
+    """
     rows = raw_transaction.where(loadable())
     with_product = resolve_products(rows, product_dim)
     with_customer = resolve_customers(with_product, customer_dim)
@@ -230,18 +234,20 @@ def loaded_sales(raw_transaction: DataFrame, product_dim: DataFrame, customer_di
         F.col("order_status"),
         parse_price("list_price").alias("list_price"),
         parse_price("standard_cost").alias("standard_cost"),
+        *carried,
     )
 
 
-def build_transaction_fact(raw_transaction: DataFrame, product_dim: DataFrame, customer_dim: DataFrame) -> DataFrame:
-    """The numbered transaction fact, keys 1..n by source id, then the other columns."""
-    sales = loaded_sales(raw_transaction, product_dim, customer_dim)
-    numbered = assign_surrogate_keys(sales, "transaction_id", FACT_COLUMNS[1:])
-    return numbered.select(*FACT_COLUMNS)
+def build_transaction_fact(raw_transaction: DataFrame, product_dim: DataFrame, customer_dim: DataFrame,
+                           carried: Sequence[str] = ()) -> DataFrame:
+    """The numbered transaction fact, keys 1..n by source id, then the other columns; ``carried`` ones come last."""
+    sales = loaded_sales(raw_transaction, product_dim, customer_dim, carried)
+    numbered = assign_surrogate_keys(sales, "transaction_id", [*FACT_COLUMNS[1:], *carried])
+    return numbered.select(*FACT_COLUMNS, *carried)
 
 
-def quarantine_transactions(raw_transaction: DataFrame, customer_dim: DataFrame) -> DataFrame:
-    """Raw rows the fact load does not load, unchanged, with the first reason.
+def quarantine_transactions(raw_transaction: DataFrame, customer_dim: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Raw rows the fact load does not load, unchanged, with the first reason and ``carried`` columns.
 
     Every product tuple is in the product dimension by construction, so only customers
     and conversions cause drops.
@@ -261,7 +267,7 @@ def quarantine_transactions(raw_transaction: DataFrame, customer_dim: DataFrame)
         .when(is_blank("list_price"), F.lit("missing_list_price"))
         .when(~price_is_valid("standard_cost"), F.lit("bad_standard_cost"))
     )
-    return flagged.select(*TRANSACTION_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return flagged.select(*carried, *TRANSACTION_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 # ---------------------------------------------------------------------------- the star
