@@ -31,3 +31,17 @@ def blocked_bloom(keys: DataFrame, bits_per_key: int = 16) -> Callable[[Column],
              .agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")))).alias("w"))
              .select(F.col("w.bits")).scalar())
     return lambda k: F.get(bloom, word(k)).bitwiseAND(_bits(k)) == _bits(k)
+
+
+def join_few(rows: DataFrame, few: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Join wide rows with the few of them that a table of findings names.
+
+    Returns the rows that may be in ``few``, left-joined with it, and all others with the same
+    columns. Only the first ones are shuffled. ``few`` has each key once and is written down.
+    The join is the same at every size, so its cost grows with what was found.
+    """
+    passes = blocked_bloom(few.select(F.xxhash64(*keys).alias("key")))
+    maybe = F.coalesce(passes(F.xxhash64(*keys)), F.lit(False))
+    found = [F.lit(None).cast(f.dataType).alias(f.name) for f in few.schema.fields if f.name not in keys]
+    joined = rows.where(maybe).join(few.hint("merge"), keys, "left")
+    return joined, rows.where(~maybe).select("*", *found)

@@ -28,7 +28,6 @@ SAMPLE_BYTES = 24_000
 STRETCH = 1024
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 #: ASCII letters in lower case, all other ASCII characters as a space; bytes of other characters stay.
 _FOLD = bytes(b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
 
@@ -120,7 +119,7 @@ class LanguageParser:
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """Language and score per text; the score is the best language's share when each
         language weighs its entropy to the power -8."""
-        has = np.array([bool(t and _LETTER.search(t)) for t in texts], bool)
+        has = np.array([bool(t) and any(map(str.isalpha, t)) for t in texts], bool)
         raw = [t.encode() if t else b"" for t in texts]
         rate = self.phrases(raw) * self.bits[:, None] / np.maximum(1, np.fromiter(map(len, raw), float, len(raw)))
         best = rate.argmin(axis=0)
@@ -129,8 +128,21 @@ class LanguageParser:
         return [self.languages[k] if h else UNKNOWN for k, h in zip(best, has)], np.where(has, share, 0.0)
 
 
-def fit_languages(documents: DataFrame, learn: Column, sample_texts: int = SAMPLE_TEXTS) -> LanguageParser | None:
-    """Build the automata from at most ``sample_texts`` labelled texts of each language.
+def shared_sample(texts: list[bytes], size: int) -> bytes:
+    """At most about ``size`` bytes of the texts, each with an equal share; what short ones leave goes to the others."""
+    share, left = {}, size
+    for rank, k in enumerate(sorted(range(len(texts)), key=lambda k: len(texts[k]))):
+        share[k] = min(len(texts[k]), left // (len(texts) - rank))
+        left -= share[k]
+    return b"".join(text[:share[k]] + b" " for k, text in enumerate(texts))
+
+
+def fit_languages(documents: DataFrame, learn: Column, sample_texts: int = SAMPLE_TEXTS,
+                  sample_bytes: int = SAMPLE_BYTES) -> LanguageParser | None:
+    """Build the automata from a sample of at most ``sample_texts`` labelled texts of each language.
+
+    The texts of a language share ``sample_bytes`` among them, so a long one gives only a part
+    and can't take the place of others. Both bounds hold for the learning sample alone.
 
     ``documents`` has doc_id, text and lang; ``learn`` says which rows may teach. Which
     texts are taken depends on a hash of their ids. Returns None when no row can teach.
@@ -140,10 +152,10 @@ def fit_languages(documents: DataFrame, learn: Column, sample_texts: int = SAMPL
               .withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= sample_texts).groupBy("doc_id").agg(F.min("turn").alias("turn")))
     rows = (documents.select("doc_id", "lang", "text").where(F.col("text").isNotNull() & F.col("lang").isNotNull())
             .join(F.broadcast(chosen), "doc_id").select("lang", "text", "turn").toArrow().to_pylist())
-    texts: dict[str, bytes] = {}
+    texts: dict[str, list[bytes]] = {}
     for r in sorted(rows, key=lambda r: (r["turn"], r["text"])):
-        have = texts.get(r["lang"], b"")
-        texts[r["lang"]] = have + r["text"].encode()[:max(0, SAMPLE_BYTES - len(have))] + b" "
+        texts.setdefault(r["lang"], []).append(r["text"].encode())
+    texts = {lang: shared_sample(of, sample_bytes) for lang, of in texts.items()}
     return LanguageParser.fit(texts) if texts else None
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.bloom import join_few
 from starforge.operators.materialize import materialize
 
 #: White space, as a regular expression class.
@@ -113,7 +114,8 @@ def keep_good_documents(documents: DataFrame, host: str = "source", max_line_doc
     names = documents.columns
     keyed = documents.withColumns({"__key": row_key()[0], "__text_key": row_key()[1],
                                    "__host": F.coalesce(F.col(host).cast("string"), F.lit(""))})
-    stay = keyed.join(changed, ["__key", "__text_key", "__host"], "left").where(F.coalesce("__kept", F.lit(True)))
+    joined, others = join_few(keyed, changed, ["__key", "__text_key", "__host"])
+    stay = joined.unionByName(others).where(F.coalesce("__kept", F.lit(True)))
     left = F.zip_with(F.split("text", "\n"), _folded(F.col("text")),
                       lambda line, folded: F.when(~F.array_contains("__frequent", F.xxhash64(folded)), line))
     cut = F.col("__frequent").isNotNull()

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starforge.llm.bloom import join_few
 from starforge.llm.line_frequency import row_key
 from starforge.operators.materialize import materialize
 
@@ -65,8 +66,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
                                           F.coalesce(F.get("__places", g["to"]), F.size("__lines")).alias("to")))
     parts = F.transform(gaps, lambda g: F.slice("__lines", g["from"] + 1, g["to"] - g["from"]))
     names = kept.columns
-    joined = kept.withColumns({"__key": row_key()[0], "__text_key": row_key()[1]}).join(
-        later, ["__key", "__text_key"], "left")
+    keyed = kept.withColumns({"__key": row_key()[0], "__text_key": row_key()[1]})
+    joined, others = join_few(keyed, later, ["__key", "__text_key"])
+    joined = joined.unionByName(others)
     places = F.filter(F.transform("__lines", lambda x, i: F.when(_stripped(x) != "", i)), lambda i: i.isNotNull())
     cut = (joined.withColumn("__lines", F.when(F.col("__starts").isNotNull(), _lines(F.col("text"))))
            .withColumn("__places", places)

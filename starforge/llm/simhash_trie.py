@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.batches import text_parts
+from starforge.llm.bloom import join_few
 from starforge.llm.links import smallest_linked
-from starforge.llm.sizes import small_side
 from starforge.operators.components import connected_components
 from starforge.operators.materialize import materialize
 
@@ -205,7 +205,20 @@ def near_duplicates(documents: DataFrame, shingle_words: int, max_bits: int) ->
 
 
 def keep_one_of_each(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is the smallest of its group, and rows without an id."""
-    found = near_duplicates(documents, shingle_words, max_bits)
-    copies = materialize(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copies")
-    return documents.join(small_side(copies), "doc_id", "left_anti").select(documents.columns)
+    """One row of ``documents`` for each group of near-duplicates, that of the smallest doc_id, with all its columns.
+
+    Rows are told apart by id and text, so a text isn't lost for sharing its id with a copy, and
+    copies without an id go too. Of rows with the same id and text one stays.
+    """
+    own = F.xxhash64("doc_id", "text")
+    found = near_duplicates(documents.select(own.alias("doc_id"), "text"), shingle_words, max_bits)
+    names = documents.select(own.alias("__row"), "doc_id").distinct()
+    members = materialize(found.groupBy(F.col("doc_id").alias("__row")).agg(F.min("component_id").alias("group"), F.count(F.lit(1)).alias("n"))
+                          .join(names, "__row"), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    stays = materialize(members.groupBy("group").agg(first.alias("first")).select("group", F.col("first.__row").alias("stays")), "stays")
+    copies = materialize(members.join(stays, "group").withColumn("__gone", F.col("__row") != F.col("stays"))
+                         .where(F.col("__gone") | (F.col("n") > 1)).select("__row", "__gone"), "copies")
+    joined, others = join_few(documents.withColumn("__row", own), copies, ["__row"])
+    once = joined.where(~F.coalesce("__gone", F.lit(False))).dropDuplicates(["__row"])
+    return once.unionByName(others).select(documents.columns)

@@ -12,7 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import islice
+from itertools import islice, zip_longest
+from operator import itemgetter
 
 import numpy as np
 
@@ -38,7 +39,10 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        added = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        #: Tokens that the library finds in a text before it splits the rest into words.
+        self._added = {name: np.array([i], "<u4").tobytes() for name, i in added.items()}
+        self._is_added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or r"(?!)")
         self._tokenizer.model._resize_cache(0)  # new pieces come once: its own memory would only cost time
         self._remembered = remembered
         vocabulary = self._tokenizer.get_vocab()
@@ -48,7 +52,7 @@ class TextEncoder:
         self._older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        pieces = [_PIECES.findall(t) if t else [] for t in texts]
+        pieces = [self._pieces(t) if t else [] for t in texts]
         seen = set().union(*pieces)
         new = seen.difference(self._ids)
         if len(self._ids) + len(new) > self._remembered // 2:
@@ -56,7 +60,19 @@ class TextEncoder:
         again = new.intersection(self._older)
         self._ids.update((p, self._older[p]) for p in again)
         self._learn(new.difference(again))
-        return [b"".join(map(self._ids.__getitem__, p)) for p in pieces]
+        # One call looks all pieces of a text up; for a single piece it would return no tuple.
+        return [b"".join(itemgetter(*p)(self._ids)) if len(p) > 1 else b"".join(map(self._ids.__getitem__, p)) for p in pieces]
+
+    def _pieces(self, text: str) -> list[str]:
+        if not self._is_added.search(text):
+            return _PIECES.findall(text)
+        self._ids.update(self._added)
+        found = []
+        for part, name in zip_longest(self._is_added.split(text), self._is_added.findall(text)):
+            found += _PIECES.findall(part)
+            if name:
+                found.append(name)
+        return found
 
     def _learn(self, new: set[str]) -> None:
         """Encode pieces. Those of a space and a word are put together, as a text has them:

@@ -186,3 +186,15 @@ def test_a_copy_with_blank_lines_between_its_paragraphs_is_removed(spark):
     frame = spark.createDataFrame([(1, text, "s", "k"), (2, f"Own start\n\n{text}\n\nOwn end", "s", "k")], TEXT_SCHEMA)
     found = {r.doc_id: r.text for r in line_windows.remove_repeated_lines(frame).collect()}
     assert found == {1: text, 2: "Own start\n\n\nOwn end"}
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    long = "the quick brown fox jumps over the lazy dog again and again until night falls"
+    rows = [(1, long, "a"), (1, "a text that nobody else has, under an id used twice", "b"), (2, long, "c"), (None, long, "d"),
+            (3, "a row that is repeated word for word", "e"), (3, "a row that is repeated word for word", "e")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, __gone string")
+    frame = frame.withColumnRenamed("__gone", "n")
+    kept = simhash_trie.keep_one_of_each(frame, 3, 2)
+    assert kept.columns == frame.columns
+    assert sorted(r.text for r in kept.collect()) == sorted({text for _, text, _ in rows})
+    assert simhash_trie.keep_one_of_each(frame.limit(0), 3, 2).isEmpty()
