@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starforge.jobs.context import JobContext
 from starforge.operators.constraints import ConstraintViolation
+from starforge.operators.materialize import materialize
 from starforge.plans import normalise as N
 from starforge.plans import reconcile as R
 from starforge.plans.integrity import star_violations
@@ -161,30 +162,31 @@ def checked_insert_transactions(spark: SparkSession, source_dir: str, stub_ids:
 
     Every raw sale resolving both keys is a candidate. Any violation rejects the whole
     load and leaves the published tables as they were. Otherwise the candidates are
-    appended with keys after the current largest, resolved against the dimensions that were
-    published with the fact, and the three tables are published together.
+    appended with keys after the current largest, and the three tables are published
+    together. Published dimensions are extended by the sheets' new customers and products
+    first, and both the check and the load use them.
     """
-    from starforge.operators.keys import assign_surrogate_keys
-    from starforge.plans.integrity import insert_candidates, insert_violations
+    from starforge.operators.keys import append_with_keys, assign_surrogate_keys
+    from starforge.plans.incremental import extend_product_dim
+    from starforge.plans.integrity import extend_customer_dim, insert_candidates, insert_violations
     ctx = JobContext(spark, source_dir, output_dir)
     raw_transaction = ctx.sheet("raw_transaction")
     customers = N.build_customer_dim(ctx.sheet("raw_customer"), stub_ids)
-    products = N.build_product_dim(raw_transaction)
-    candidates = insert_candidates(raw_transaction, products, customers)
-    violations = insert_violations(candidates)
-    found = violations.collect()
+    published = ctx.store.read_together("t_customer", "t_product", "t_transaction")
+    if published:
+        customers = extend_customer_dim(published[0], customers)
+        products = extend_product_dim(published[1], raw_transaction)
+    else:
+        products = N.build_product_dim(raw_transaction)
+    customers, products = materialize(customers, "customers"), materialize(products, "products")
+    found = insert_violations(insert_candidates(raw_transaction, products, customers)).collect()
     if not found:
-        published = ctx.store.read_together("t_customer", "t_product", "t_transaction")
-        if published:
-            customers, products, current = published
         rows = N.loaded_sales(raw_transaction, products, customers)
         if published:
-            top = current.agg(F.coalesce(F.max("transaction_id"), F.lit(0))).scalar()
-            appended = current.unionByName(
-                assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:], start=top + 1).select(*N.FACT_COLUMNS))
+            fact = append_with_keys(published[2], rows, "transaction_id", N.FACT_COLUMNS[1:])
         else:
-            appended = assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:]).select(*N.FACT_COLUMNS)
-        ctx.store.publish({"t_customer": customers, "t_product": products, "t_transaction": appended}, validate=check_star)
+            fact = assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:]).select(*N.FACT_COLUMNS)
+        ctx.store.publish({"t_customer": customers, "t_product": products, "t_transaction": fact}, validate=check_star)
     return spark.createDataFrame([tuple(r) for r in found], "rule string, column_name string, violations bigint")
 
 

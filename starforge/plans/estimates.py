@@ -49,14 +49,17 @@ def sample_by_status(raw_transaction: DataFrame, fraction: float = 0.01, seed: i
     """Keep each row with probability ``fraction``, and one row of any stratum left empty.
 
     Strata are order_status texts, NULL its own. Kept rows are a plain filter on a seeded
-    draw, with no shuffle. A stratum whose smallest draw is not below ``fraction`` kept no
+    draw. A stratum whose smallest draw is not below ``fraction`` kept no
     row; its smallest-draw row is added from a grouped ``min_by`` (partial aggregation, so
     a stratum holding most rows costs one row per task). No row is kept twice. A row's draw
     is a hash of the seed and its values, so a seed gives the same sample whatever files and
-    partitions hold the rows; identical rows are kept or left together.
+    partitions hold the rows. Identical rows are counted first and each copy number has a draw
+    of its own, so they are kept independently too.
     """
     cols = raw_transaction.columns
-    drawn = raw_transaction.withColumn("__sf_u", F.pmod(F.xxhash64(F.lit(seed), *cols), F.lit(1 << 52)) / float(1 << 52))
+    copies = raw_transaction.groupBy(*cols).agg(F.count(F.lit(1)).alias("__sf_n"))
+    each = copies.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("__sf_n"))).alias("__sf_copy"))
+    drawn = each.withColumn("__sf_u", F.pmod(F.xxhash64(F.lit(seed), "__sf_copy", *cols), F.lit(1 << 52)) / float(1 << 52))
     kept = drawn.where(F.col("__sf_u") < fraction).select(*cols)
     floor = drawn.groupBy("order_status").agg(
         F.min("__sf_u").alias("__sf_min"),

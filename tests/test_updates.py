@@ -136,3 +136,30 @@ def test_products_bought_together_match_brute_force(spark, folder, tmp_path):
     for (a, b), n in both.items():
         assert found[a, b][:3] == (n, one[a], one[b])
         assert found[a, b][3] == pytest.approx(n * len(baskets) / (one[a] * one[b]))
+
+
+def test_a_second_load_brings_its_new_customers(spark, tmp_path):
+    def load(number: int, customers: dict[str, str], sales: dict[str, str]):
+        folder = tmp_path / f"sheets{number}"
+        people = [[{"customer_id": i, "first_name": name, "dob": "1980-01-01"}.get(c) for c in CUSTOMER_COLUMNS] for i, name in customers.items()]
+        sold = [[{"transaction_id": i, "customer_id": who, "transaction_date": "2017-03-01", "order_status": "Approved", "list_price": "10",
+                  "brand": f"brand {number}"}.get(c) for c in TRANSACTION_COLUMNS] for i, who in sales.items()]
+        for name, data, columns in (("raw_customer", people, CUSTOMER_COLUMNS), ("raw_transaction", sold, TRANSACTION_COLUMNS)):
+            spark.createDataFrame(data, ", ".join(f"{c} string" for c in columns)).write.parquet(str(folder / f"{name}.parquet"))
+        found = normalise.checked_insert_transactions(spark, str(folder), output_dir=str(tmp_path / "star"))
+        assert found.isEmpty()
+        return JobContext(spark, str(folder), str(tmp_path / "star")).store.read("t_transaction")
+
+    first = load(1, {"1": "Ann", "2": "Bo"}, {"10": "1", "11": "2"})
+    second = load(2, {"2": "Bo", "3": "Cy", "4": "Di"}, {"20": "3", "21": "4", "22": "2"})
+    assert {tuple(r) for r in first.collect()} < {tuple(r) for r in second.collect()}
+    star = JobContext(spark, "", str(tmp_path / "star")).store
+    names = second.join(star.read("t_customer"), "customer_id").select("transaction_id_old", "first_name")
+    assert {tuple(r) for r in names.collect()} == {("10", "Ann"), ("11", "Bo"), ("20", "Cy"), ("21", "Di"), ("22", "Bo")}
+
+
+def test_equal_rows_are_sampled_one_by_one(spark):
+    from starforge.plans.estimates import sample_by_status
+
+    rows = spark.range(20_000).select(F.lit("Approved").alias("order_status"), F.lit("x").alias("brand"))
+    assert 140 < sample_by_status(rows).count() < 260
