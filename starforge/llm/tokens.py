@@ -26,8 +26,8 @@ _SPACES = frozenset("\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u20
 
 #: Distinct pieces a task remembers; beyond it, those not met since are forgotten (about 100 MB).
 REMEMBERED_PIECES = 500_000
-#: Of them, those that a worker keeps for its next task (about 20 MB): the first ones met, which are the most frequent.
-KEPT_PIECES = 100_000
+#: Of them, those that a worker keeps for its next task (about 50 MB): the first ones met, which are the most frequent.
+KEPT_PIECES = 250_000
 #: Pieces that are put together and encoded as one text.
 JOINED_PIECES = 1000
 
@@ -64,7 +64,7 @@ class TextEncoder:
         return [b"".join(itemgetter(*p)(self._ids)) if len(p) > 1 else b"".join(map(self._ids.__getitem__, p)) for p in pieces]
 
     def _pieces(self, text: str) -> list[str]:
-        if not self._is_added.search(text):
+        if not any(name in text for name in self._added):
             return _PIECES.findall(text)
         self._ids.update(self._added)
         found = []

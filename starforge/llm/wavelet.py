@@ -44,7 +44,7 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, bits: int) -> "WaveletMatrix":
         zeros, planes, ranks = [], [], []
         for bit in range(bits - 1, -1, -1):
-            one = (ids >> ids.dtype.type(bit)) & ids.dtype.type(1) > 0
+            one = (ids & ids.dtype.type(1 << bit)).astype(bool)
             packed = np.packbits(one)
             planes.append(packed.tobytes())
             words = np.concatenate([packed, np.zeros(-len(packed) % (BLOCK // 8), np.uint8)]).view(np.uint64)
