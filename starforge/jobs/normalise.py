@@ -166,9 +166,10 @@ def checked_insert_transactions(spark: SparkSession, source_dir: str, stub_ids:
     together. Published dimensions are extended by the sheets' new customers and products
     first, and both the check and the load use them.
     """
-    from starforge.operators.keys import append_with_keys, assign_surrogate_keys
+    from starforge.operators.keys import assign_surrogate_keys
     from starforge.plans.incremental import extend_product_dim
     from starforge.plans.integrity import extend_customer_dim, insert_candidates, insert_violations
+    from starforge.plans.recovery import with_source_product
     ctx = JobContext(spark, source_dir, output_dir)
     raw_transaction = ctx.sheet("raw_transaction")
     customers = N.build_customer_dim(ctx.sheet("raw_customer"), stub_ids)
@@ -182,11 +183,15 @@ def checked_insert_transactions(spark: SparkSession, source_dir: str, stub_ids:
     found = insert_violations(insert_candidates(raw_transaction, products, customers)).collect()
     if not found:
         rows = N.loaded_sales(raw_transaction, products, customers)
+        top = published[2].agg(F.coalesce(F.max("transaction_id"), F.lit(0))).first()[0] if published else 0
+        fact = assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:], start=top + 1).select(*N.FACT_COLUMNS)
+        if published and "product_id_old" in published[2].columns:  # products were merged: sales keep their source id
+            fact = with_source_product(fact, products)
+        dimensions, sales = {"t_customer": customers, "t_product": products}, {"t_transaction": fact}
         if published:
-            fact = append_with_keys(published[2], rows, "transaction_id", N.FACT_COLUMNS[1:])
+            ctx.store.publish(dimensions, append=sales, validate=check_star)
         else:
-            fact = assign_surrogate_keys(rows, "transaction_id", N.FACT_COLUMNS[1:]).select(*N.FACT_COLUMNS)
-        ctx.store.publish({"t_customer": customers, "t_product": products, "t_transaction": fact}, validate=check_star)
+            ctx.store.publish(dimensions | sales, validate=check_star)
     return spark.createDataFrame([tuple(r) for r in found], "rule string, column_name string, violations bigint")
 
 

@@ -511,3 +511,51 @@ ordered AS (SELECT *, row_number() OVER w AS n, {', '.join(f'lag({c}) OVER w AS
 """ + "\nUNION ALL\n".join(
     f"SELECT transaction_id, extracted_at, '{c}' AS column_name, prev_{c} AS old_value, {c} AS new_value "
     f"FROM ordered WHERE n > 1 AND prev_{c} IS DISTINCT FROM {c}" for c in _TOTHERS)
+
+_COMPLETE = " AND ".join(f"regexp_matches({c}, '\\S')" for c in _ATTRS)
+SALES_OF_MERGED_PRODUCTS = f"""{_STAR_CTES},
+kept AS (SELECT product_id, product_id_old,
+                CASE WHEN {_COMPLETE} THEN min(product_id) OVER (PARTITION BY {', '.join(_ATTRS)}) ELSE product_id END AS kept_id
+         FROM t_product)
+SELECT t.* REPLACE (k.kept_id AS product_id), k.product_id_old FROM t_transaction t JOIN kept k ON t.product_id = k.product_id"""
+
+_LAST_KEY = "(SELECT coalesce(max(transaction_id), 0) FROM t_transaction)"
+SALES_OF_REMOVED_CUSTOMERS = f"""{_STAR_CTES},
+removed AS (SELECT o.customer_id AS customer_id_old, CAST(min(n.sk) AS BIGINT) AS customer_id
+            FROM ok o JOIN numbered n ON o.first_name IS NOT DISTINCT FROM n.first_name
+                 AND o.last_name IS NOT DISTINCT FROM n.last_name AND o.dob IS NOT DISTINCT FROM n.dob
+            WHERE o.customer_id IS NOT NULL
+              AND NOT EXISTS (SELECT 1 FROM t_customer c WHERE c.customer_id_old = o.customer_id)
+            GROUP BY o.customer_id),
+found AS (SELECT r.transaction_id AS transaction_id_old, p.product_id, c.customer_id,
+                 {_date('r.transaction_date')} AS transaction_date, {_flag('r.online_order')} AS online_order, r.order_status,
+                 {_price('r.list_price')} AS list_price, {_price('r.standard_cost')} AS standard_cost
+          FROM raw_transaction r JOIN t_product p ON {_PRODUCT_MATCH} JOIN removed c ON r.customer_id = c.customer_id_old
+          WHERE {_LOADABLE})
+SELECT CAST({_LAST_KEY} + row_number() OVER (ORDER BY {_nl(_FACT_COLS)}) AS BIGINT) AS transaction_id, * FROM found"""
+
+
+def _point(x: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({x}), ',[0-9]{{1,2}}$') THEN regexp_replace(trim({x}), ',([0-9]{{1,2}})$', '.\\1') ELSE {x} END"
+
+
+REPAIRED_SALES = f"""{_STAR_CTES},
+rejected AS (SELECT * FROM (SELECT r.*, {_REASON} AS reason FROM raw_transaction r) WHERE reason IS NOT NULL),
+read AS (SELECT r.* REPLACE ({_point('list_price')} AS list_price, {_point('standard_cost')} AS standard_cost),
+                {_point('list_price')} IS DISTINCT FROM list_price
+                OR {_point('standard_cost')} IS DISTINCT FROM standard_cost AS price_repaired
+         FROM rejected r),
+named AS (SELECT r.*, c.customer_id AS customer_key, false AS customer_repaired
+          FROM read r JOIN t_customer c ON r.customer_id = c.customer_id_old
+          UNION ALL
+          SELECT r.*, (SELECT min(c.customer_id) FROM t_customer c
+                       WHERE ltrim(trim(c.customer_id_old), '0') = ltrim(trim(r.customer_id), '0')), true
+          FROM read r WHERE ltrim(trim(r.customer_id), '0') <> ''
+            AND NOT EXISTS (SELECT 1 FROM t_customer c WHERE c.customer_id_old = r.customer_id)),
+found AS (SELECT r.transaction_id AS transaction_id_old, p.product_id, r.customer_key AS customer_id,
+                 {_date('r.transaction_date')} AS transaction_date, {_flag('r.online_order')} AS online_order, r.order_status,
+                 {_price('r.list_price')} AS list_price, {_price('r.standard_cost')} AS standard_cost,
+                 r.customer_repaired, r.price_repaired
+          FROM named r JOIN t_product p ON {_PRODUCT_MATCH} WHERE r.customer_key IS NOT NULL AND {_LOADABLE})
+SELECT CAST({_LAST_KEY} + row_number() OVER (ORDER BY {_nl(_FACT_COLS)}, customer_repaired, price_repaired) AS BIGINT)
+       AS transaction_id, * FROM found"""

@@ -224,8 +224,12 @@ def loaded_sales(raw_transaction: DataFrame, product_dim: DataFrame, customer_di
     """
     rows = raw_transaction.where(loadable())
     with_product = resolve_products(rows, product_dim)
-    with_customer = resolve_customers(with_product, customer_dim)
-    return with_customer.select(
+    return typed_fact_rows(resolve_customers(with_product, customer_dim), carried)
+
+
+def typed_fact_rows(resolved: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Sales with both surrogates (``product_key``, ``customer_key``) as fact rows before numbering."""
+    return resolved.select(
         F.col("transaction_id").alias("transaction_id_old"),
         F.col("product_key").alias("product_id"),
         F.col("customer_key").alias("customer_id"),
