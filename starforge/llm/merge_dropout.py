@@ -2,14 +2,15 @@
 
 A word starts as single characters. Its agenda holds every neighbouring pair whose joined
 text is a piece of the model; the best-scored merge is done first, the leftmost of equals.
-Before a merge is done, a hash keyed with the seed, the stream, the word and the two parts'
-places decides whether this candidate is skipped for good; with ``dropout`` 0 none is, and
-the result is the model's own. Another seed gives another segmentation of the same pieces,
+Before a merge is done, a hash keyed with the seed, the task, the stream, the word and the
+two parts' places decides whether this candidate is skipped for good; with ``dropout`` 0
+none is, and the result is the model's own. Another seed gives another segmentation of the same pieces,
 which trains a model on many spellings of a text; every one decodes to the same text.
 
-All words of a batch work through their agendas side by side. Each text draws one of
-``streams`` sets of decisions, so a frequent word is worked through that many times, not
-once for each time it occurs.
+All words of a batch work through their agendas side by side. Each text draws one of its
+task's ``streams`` sets of decisions, so a task works through a frequent word that many
+times, not once for each time it occurs. Every task has sets of its own: the more tasks a
+corpus fills, the more segmentations a word gets. A task that runs again decides the same.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
@@ -75,6 +77,7 @@ class DropoutEncoder:
         self.score = np.array([model.get_score(i) for i in ids], np.float32)
         self.key, self.streams = np.uint64((zlib.crc32(str(seed).encode()) + 1) * int(_ODD) % (1 << 64)), streams
         self.skip_below = np.uint64(min(int(dropout * 2.0 ** 32), (1 << 32)))
+        self.task = 0
         self.forget()
 
     def forget(self) -> None:
@@ -111,7 +114,7 @@ class DropoutEncoder:
         distinct, where = np.unique(codes, return_inverse=True)
         as_piece = np.array([self.piece.get(chr(c), self.first_other + int(c)) for c in distinct], np.int64)
         symbol = np.where(inside, as_piece[where.reshape(codes.shape)], -1)
-        word = np.full(n, self.key ^ np.uint64(stream), np.uint64)
+        word = np.full(n, self.key ^ np.uint64(self.task * self.streams + stream), np.uint64)
         for column in range(width):
             word = _mixed(word, codes[:, column].astype(np.uint64))
         start = np.where(inside, np.arange(width), lengths[:, None])  # where each symbol begins
@@ -197,6 +200,8 @@ def _encoder(*settings) -> Iterator[DropoutEncoder]:
     if settings not in _encoders:
         _encoders.clear()
         _encoders[settings] = DropoutEncoder(*settings)
+    task = TaskContext.get()
+    _encoders[settings].task = task.partitionId() if task else 0
     try:
         yield _encoders[settings]
     finally:

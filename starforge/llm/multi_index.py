@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -78,6 +79,11 @@ class MultiIndex:
         half = vectors.shape[1] // 2
         return _squared(vectors[:, :half], self.first), _squared(vectors[:, half:], self.second)
 
+    @classmethod
+    def of_one_cell(cls, size: int) -> "MultiIndex":
+        """For vectors of a size that is too rare to be worth a grid: all meet in one cell."""
+        return cls(np.zeros((1, size // 2)), np.zeros((1, size - size // 2)), math.inf)
+
     def cell(self, i, j):
         return i * len(self.second) + j
 
@@ -102,7 +108,7 @@ class MultiIndex:
         return a[:, i] + b[:, j] <= (a.min(1) + b.min(1) + self.reach)[:, None]
 
 
-def _compare(index: MultiIndex, threshold: float):
+def _compare(index_of: Callable[[int], MultiIndex], threshold: float):
     """Compare a block's residents (role 0) with its visitors (role 1)."""
     def compared(rows: pd.DataFrame) -> pd.DataFrame:
         own, guests = rows[rows.role == 0], rows[rows.role == 1]
@@ -110,6 +116,7 @@ def _compare(index: MultiIndex, threshold: float):
         if own.empty or guests.empty:
             return empty
         x, ids, copies, home = np.stack(own.vector), own.id.to_numpy(), own.copies.to_numpy(), own.home.to_numpy()
+        index = index_of(x.shape[1])
         out = []
         for k in range(0, len(guests), BLOCK_VECTORS):
             g = guests.iloc[k:k + BLOCK_VECTORS]
@@ -133,61 +140,79 @@ def _compare(index: MultiIndex, threshold: float):
     return compared
 
 
+def _fitted(distinct: DataFrame, threshold: float) -> dict[int, MultiIndex]:
+    """An index for each size of vector that fills several cells; the sample's vectors are shared among them."""
+    counts = distinct.groupBy("size", "label").count().groupBy("size").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
+    grids = {r.size: (round(math.sqrt(r.most / CELL_VECTORS)), r.all) for r in counts.where(F.col("most") > 2 * CELL_VECTORS).collect()}
+    out = {}
+    for size, (k, n) in grids.items():
+        if k < 2 or size < 2:
+            continue
+        wanted = max(4 * k, SAMPLE_VECTORS // len(grids))
+        share = min(1.0, 1.2 * wanted / n)
+        sample = distinct.where((F.col("size") == size) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * share)))
+        points = np.array([r[0] for r in sample.select("vector").limit(wanted).toLocalIterator()], float)
+        if len(points):
+            out[size] = MultiIndex.fit(points / np.linalg.norm(points, axis=1)[:, None], k, threshold)
+    return out
+
+
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row.
 
-    ``embeddings`` has vec_id, embedding and label; only vectors of one label are compared,
-    and they link at a cosine of ``threshold`` or more. A vector without a label, without a
-    length, with a component that is NULL or not finite, or of another size than most, links
-    with nothing. component_id is the smallest vec_id that links reach, the row's own
-    included; rows that repeat a vec_id count as copies of it.
+    ``embeddings`` has vec_id, embedding and label; only vectors of one label and one size
+    are compared, and they link at a cosine of ``threshold`` or more. A vector without a
+    label, without a length, or with a component that is NULL or not finite, links with
+    nothing. component_id is the smallest vec_id that links reach, the row's own included;
+    rows that repeat a vec_id count as copies of it.
     """
     rows = embeddings.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("vector"))
-    size = rows.agg(F.mode(F.size("vector"), True)).first()[0] or 0
     largest = F.array_max(F.transform("vector", F.abs))
-    usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") == size)
+    usable = (F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
               & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x)) & (largest > 0) & (largest < float("inf")))
-    rows = materialize(rows.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
+    # Of a single component only the sign matters: so all such vectors are one of two.
+    rows = rows.withColumn("usable", F.coalesce(usable, F.lit(False))).withColumn(
+        "vector", F.when(F.col("usable") & (F.size("vector") == 1), F.transform("vector", F.signum)).otherwise(F.col("vector")))
+    rows = materialize(rows.withColumn(
         "hash", F.when(F.col("usable"), F.struct(F.xxhash64("label", "vector"), F.xxhash64(F.lit(1), "label", "vector")))), "vectors")
     scaled = F.transform("vector", lambda x: x / F.array_max(F.transform("vector", F.abs)))  # squares neither vanish nor overflow
     distinct = materialize(rows.where("usable").groupBy("label", "vector", "hash").agg(
-        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")).withColumn("vector", scaled), "distinct")
-    counts = distinct.groupBy("label").count().agg(F.max("count"), F.sum("count")).first()
-    if not counts[1] or size < 2:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    share = min(1.0, 1.2 * SAMPLE_VECTORS / counts[1])
-    sample = distinct.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(1_000_000 * share)).select("vector").limit(SAMPLE_VECTORS)
-    points = np.array([r[0] for r in sample.toLocalIterator()] or [distinct.first().vector], float)
-    points /= np.linalg.norm(points, axis=1)[:, None]
-    index = MultiIndex.fit(points, max(1, round(math.sqrt(counts[0] / CELL_VECTORS))), threshold)
+        F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")).select(
+        "label", "hash", "id", "copies", scaled.alias("vector"), F.size("vector").alias("size")), "distinct")
+    indexes = _fitted(distinct, threshold)
+
+    def index_of(size: int) -> MultiIndex:
+        return indexes.get(size) or MultiIndex.of_one_cell(size)
 
     def placed(batches):
         for batch in batches:
-            x = np.stack(batch.vector).astype(float)
-            x /= np.linalg.norm(x, axis=1)[:, None]
-            a, b = index.distances(x)
-            yield pd.DataFrame({"label": batch.label, "id": batch.id, "copies": batch.copies, "vector": list(x),
-                                "home": index.cell(a.argmin(1), b.argmin(1)),
-                                "cells": [index.visited(*r) for r in zip(a, b)]})
+            for size, part in batch.groupby("size"):
+                x = np.stack(part.vector).astype(float)
+                x /= np.linalg.norm(x, axis=1)[:, None]
+                index = index_of(size)
+                a, b = index.distances(x)
+                yield pd.DataFrame({"label": part.label, "size": size, "id": part.id, "copies": part.copies, "vector": list(x),
+                                    "home": index.cell(a.argmin(1), b.argmin(1)),
+                                    "cells": [index.visited(*r) for r in zip(a, b)]})
 
     label = distinct.schema["label"].dataType.simpleString()
-    cells = materialize(distinct.select("label", "id", "copies", "vector").mapInPandas(
-        placed, f"label {label}, id long, copies long, vector array<double>, home long, cells array<long>"), "cells")
+    cells = materialize(distinct.select("label", "size", "id", "copies", "vector").mapInPandas(
+        placed, f"label {label}, size int, id long, copies long, vector array<double>, home long, cells array<long>"), "cells")
     residents = cells.withColumn("cell", F.col("home"))
     visitors = cells.withColumn("cell", F.explode("cells"))
     blocks = materialize(  # how many blocks a cell's residents and its visitors fill
-        residents.select("label", "cell", F.lit(0).alias("role")).unionAll(visitors.select("label", "cell", F.lit(1).alias("role")))
-        .groupBy("label", "cell").agg(*[F.ceil(F.sum(F.when(F.col("role") == r, 1).otherwise(0)) / BLOCK_VECTORS).cast("int").alias(n)
+        residents.select("label", "size", "cell", F.lit(0).alias("role")).unionAll(visitors.select("label", "size", "cell", F.lit(1).alias("role")))
+        .groupBy("label", "size", "cell").agg(*[F.ceil(F.sum(F.when(F.col("role") == r, 1).otherwise(0)) / BLOCK_VECTORS).cast("int").alias(n)
                                         for r, n in ((0, "own_blocks"), (1, "guest_blocks"))]), "blocks")
     place = lambda n, salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    columns = ["label", "cell", "id", "copies", "vector", "home"]
-    dealt = (residents.join(blocks.where("own_blocks > 0"), ["label", "cell"])
+    columns = ["label", "size", "cell", "id", "copies", "vector", "home"]
+    dealt = (residents.join(blocks.where("own_blocks > 0"), ["label", "size", "cell"])
              .select(*columns, F.lit(0).alias("role"), place("own_blocks", 1).alias("own_block"), every("guest_blocks").alias("guest_block"))
-             .unionByName(visitors.join(blocks.where("own_blocks > 0"), ["label", "cell"])
+             .unionByName(visitors.join(blocks.where("own_blocks > 0"), ["label", "size", "cell"])
                           .select(*columns, F.lit(1).alias("role"), every("own_blocks").alias("own_block"), place("guest_blocks", 2).alias("guest_block"))))
-    found = materialize(dealt.groupBy("label", "cell", "own_block", "guest_block").applyInPandas(
-        _compare(index, threshold), "id long, links long, other long"), "found")
+    found = materialize(dealt.groupBy("label", "size", "cell", "own_block", "guest_block").applyInPandas(
+        _compare(index_of, threshold), "id long, links long, other long"), "found")
     edges = found.where("id <> other").select(F.col("id").alias("src"), F.col("other").alias("dst"))
     components = connected_components(edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct(), edges)
     linked = found.groupBy("id").agg(F.sum("links").alias("links"))

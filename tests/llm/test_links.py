@@ -81,6 +81,22 @@ def test_vectors_link_as_by_brute_force(spark, monkeypatch):
     assert multi_index.near_duplicate_vectors(frame.limit(0)).isEmpty()
 
 
+def test_vectors_of_each_size_link_among_themselves(spark, monkeypatch):
+    monkeypatch.setattr(multi_index, "CELL_VECTORS", 20)
+    monkeypatch.setattr(multi_index, "BLOCK_VECTORS", 16)
+    rng = np.random.default_rng(5)
+    many, fewer = (rng.normal(size=(n, d))[rng.integers(0, n // 4, n)] + rng.normal(size=(n, d)) * 0.05 for n, d in ((120, 12), (90, 8)))
+    vectors = [*many.tolist(), *fewer.tolist(), [1.0, 2.0, 3.0], [2.0, 4.0, 6.0], [0.5], [7.0], [-2.0], [-2.5]]
+    padded = np.array([v + [0.0] * (12 - len(v)) for v in vectors])
+    unit, size = padded / np.linalg.norm(padded, axis=1)[:, None], np.array([len(v) for v in vectors])
+    linked = (unit @ unit.T >= 0.98) & (size[:, None] == size)
+    np.fill_diagonal(linked, False)
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>").withColumn("label", F.lit("a"))
+    found = {r.vec_id: r for r in multi_index.near_duplicate_vectors(frame).collect()}
+    assert [found[i].n_links for i in range(len(vectors))] == linked.sum(1).tolist()
+    assert [found[i].component_id for i in range(len(vectors))] == groups_of(list(range(len(vectors))), linked)
+
+
 def test_urls_take_the_longest_rule(spark):
     rules = {"com/": "allow", "a.com/x/": "block", "www.a.com/x/": "allow", "net/y": "block"}
     urls = [None, "", "no scheme", "http://A.com/x/1?q", "http://www.a.com/x/", "http://b.www.a.com/x/z#/", "https://a.com/x", "https://a.com",
