@@ -112,14 +112,14 @@ class DropoutEncoder:
         inside = np.arange(width) < lengths[:, None]
         codes[inside] = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4")
         distinct, where = np.unique(codes, return_inverse=True)
-        as_piece = np.array([self.piece.get(chr(c), self.first_other + int(c)) for c in distinct], np.int64)
-        symbol = np.where(inside, as_piece[where.reshape(codes.shape)], -1)
-        word = np.full(n, self.key ^ np.uint64(self.task * self.streams + stream), np.uint64)
-        for column in range(width):
-            word = _mixed(word, codes[:, column].astype(np.uint64))
-        start = np.where(inside, np.arange(width), lengths[:, None])  # where each symbol begins
-        start = np.concatenate([start, lengths[:, None]], axis=1)
-        symbol = np.concatenate([symbol, np.full((n, 1), -1)], axis=1)
+        as_piece = np.array([self.piece.get(chr(c), self.first_other + int(c)) for c in distinct], np.int32)
+        symbol = np.where(inside, as_piece[where.reshape(codes.shape)], np.int32(-1))
+        # The same for a word in any company, so that a task decides the same when it runs again.
+        powers = np.cumprod(np.full(width, _ODD))
+        word = _mixed(codes.astype(np.uint64) @ powers ^ self.key ^ np.uint64(self.task * self.streams + stream))
+        columns = np.arange(width + 1)
+        start = np.minimum(columns, lengths[:, None]).astype(np.int32)  # where each symbol begins
+        symbol = np.concatenate([symbol, np.full((n, 1), -1, np.int32)], axis=1)
 
         def candidate(rows, at):
             to = self._merged(symbol[rows, at], symbol[rows, at + 1])
@@ -136,13 +136,13 @@ class DropoutEncoder:
         worst = np.float32(-np.inf)
         value = np.where(merge >= 0, self.score[merge], worst)
         active = np.flatnonzero((merge >= 0).any(axis=1))
-        columns = np.arange(width + 1)
         while len(active):
             at = value[active].argmax(axis=1)
             symbol[active, at] = merge[active, at]
             source = np.minimum(columns + (columns > at[:, None]), width)  # what follows the merged pair moves up
+            source += active[:, None] * (width + 1)
             for table in (symbol, start, merge, value):
-                table[active] = np.take_along_axis(table[active], source, axis=1)
+                table[active] = table.take(source)
             for rows, place in ((active, at), (active[at > 0], at[at > 0] - 1)):
                 to = candidate(rows, np.minimum(place, width - 1))
                 merge[rows, place], value[rows, place] = to, np.where(to >= 0, self.score[to], worst)
