@@ -74,3 +74,11 @@ def export_sales_by_month(spark: SparkSession, source_dir: str, stub_ids: Sequen
      .write.mode("overwrite").partitionBy("month").parquet(target))
     written = spark.read.schema(star.schema.add("month", "string")).parquet(target)
     return A.rows_per_month(written)
+
+
+def product_price_history(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:
+    """When each product's list price changed, and how many sales had another price than their day's."""
+    ctx = JobContext(spark, source_dir)
+    raw = ctx.sheet("raw_transaction")
+    sales = N.weighted_sales(raw, N.customer_members(ctx.sheet("raw_customer"), stub_ids))
+    return A.product_price_history(sales, N.build_product_dim(raw))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import is_blank
 from starforge.operators.materialize import materialize
-from starforge.plans.normalise import PRODUCT_ATTRIBUTES, PRODUCT_KEY, customer_multiplicity
+from starforge.plans.normalise import PRODUCT_ATTRIBUTES, PRODUCT_KEY, customer_multiplicity, resolve_products
 from starforge.operators.relational import lookup_key_null_safe
 
 CANCELLED = "cancelled"
@@ -173,3 +173,23 @@ def products_bought_together(sales: DataFrame, customers: DataFrame) -> DataFram
     lift = F.col("customers_both") * all_customers / (F.col("customers_a").cast("double") * F.col("customers_b"))
     return both.join(one("a"), "product_a").join(one("b"), "product_b").select(
         "product_a", "product_b", "customers_both", "customers_a", "customers_b", lift.alias("lift"))
+
+
+def product_price_history(sales: DataFrame, product_dim: DataFrame) -> DataFrame:
+    """Periods in which a product kept its price, from sales with ``weight`` (see ``weighted_sales``).
+
+    A product's price on a day is the most frequent one, the lowest of equally frequent
+    ones. Days without sales don't end a period. Sales are counted per product, day and
+    price first, so windows run over a product's days, not its sales.
+    """
+    counted = sales.groupBy(*PRODUCT_KEY, "transaction_date", "list_price").agg(F.sum("weight").alias("n"))
+    days = resolve_products(counted, product_dim).groupBy("product_key", "product_id", "transaction_date").agg(
+        F.max_by("list_price", F.struct("n", -F.col("list_price"))).alias("price"), F.sum("n").alias("sales"), F.max("n").alias("at_price"))
+    by_day = Window.partitionBy("product_key").orderBy("transaction_date")
+    changed = days.withColumn("changed", F.coalesce((F.col("price") != F.lag("price").over(by_day)).cast("int"), F.lit(0)))
+    periods = changed.withColumn("period", F.sum("changed").over(by_day)).groupBy("product_key", "product_id", "period").agg(
+        F.min("transaction_date").alias("valid_from"), F.max("transaction_date").alias("valid_to"), F.min("price").alias("list_price"),
+        F.sum("sales").alias("sales"), F.sum(F.col("sales") - F.col("at_price")).alias("other_price_sales"))
+    return periods.select(
+        F.col("product_key").alias("product_id"), F.col("product_id").alias("product_id_old"), "valid_from", "valid_to", "list_price",
+        F.lag("list_price").over(Window.partitionBy("product_key").orderBy("period")).alias("previous_price"), "sales", "other_price_sales")

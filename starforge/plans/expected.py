@@ -559,3 +559,29 @@ found AS (SELECT r.transaction_id AS transaction_id_old, p.product_id, r.custome
           FROM named r JOIN t_product p ON {_PRODUCT_MATCH} WHERE r.customer_key IS NOT NULL AND {_LOADABLE})
 SELECT CAST({_LAST_KEY} + row_number() OVER (ORDER BY {_nl(_FACT_COLS)}, customer_repaired, price_repaired) AS BIGINT)
        AS transaction_id, * FROM found"""
+
+POINT_IN_TIME_SALES = f"""
+WITH history AS ({CUSTOMER_HISTORY}),
+sales AS (SELECT transaction_id, customer_id, {_date('transaction_date')} AS transaction_date, {_price('list_price')} AS list_price
+          FROM ({LATEST_VERSIONS})),
+matched AS (SELECT s.*, h.version, h.wealth_segment, h.postcode, h.state,
+                   NOT (h.valid_from IS NULL OR h.valid_from < CAST(s.transaction_date + INTERVAL 1 DAY AS TIMESTAMPTZ)) AS assumed
+            FROM sales s JOIN history h ON s.customer_id = h.customer_id
+            WHERE s.transaction_date IS NOT NULL AND s.list_price IS NOT NULL)
+SELECT * FROM matched WHERE NOT assumed OR version = 1
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY assumed, version DESC) = 1"""
+
+PRODUCT_PRICE_PERIODS = f"""{_STAR_CTES},
+counted AS (SELECT product_id, transaction_date, list_price, count(*) AS n FROM t_transaction GROUP BY ALL),
+days AS (SELECT *, sum(n) OVER (PARTITION BY product_id, transaction_date) AS day_sales FROM counted
+         QUALIFY row_number() OVER (PARTITION BY product_id, transaction_date ORDER BY n DESC, list_price) = 1),
+changes AS (SELECT *, lag(list_price) OVER w IS DISTINCT FROM list_price AS starts FROM days
+            WINDOW w AS (PARTITION BY product_id ORDER BY transaction_date)),
+dated AS (SELECT *, count_if(starts) OVER (PARTITION BY product_id ORDER BY transaction_date) AS period FROM changes),
+periods AS (SELECT product_id, period, min(transaction_date) AS valid_from, max(transaction_date) AS valid_to,
+                   min(list_price) AS list_price, sum(day_sales) AS sales, sum(day_sales - n) AS other_price_sales
+            FROM dated GROUP BY product_id, period)
+SELECT q.product_id, p.product_id_old, q.valid_from, q.valid_to, q.list_price,
+       lag(q.list_price) OVER (PARTITION BY q.product_id ORDER BY q.period) AS previous_price,
+       CAST(q.sales AS BIGINT) AS sales, CAST(q.other_price_sales AS BIGINT) AS other_price_sales
+FROM periods q JOIN t_product p ON q.product_id = p.product_id"""

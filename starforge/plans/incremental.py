@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starforge.functions import date_is_valid, int_is_valid
+from starforge.functions import date_is_valid, int_is_valid, parse_date, parse_price
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.operators.materialize import materialize
 from starforge.operators.relational import distinct_on, null_safe_equal_all
@@ -102,6 +102,27 @@ def customer_history(raw_customer: DataFrame, raw_customer_next: DataFrame) -> D
     return numbered.select("customer_id", "version", "valid_from", "valid_to", "is_current", *attrs)
 
 
+def point_in_time_sales(raw_customer: DataFrame, raw_customer_next: DataFrame, raw_transaction: DataFrame,
+                        raw_transaction_next: DataFrame, attributes: Sequence[str] = ("wealth_segment", "postcode", "state")) -> DataFrame:
+    """Every current sale with its customer's attributes as they were at the end of the day of sale, in UTC.
+
+    A sale from before the customer was known takes the first version, and ``assumed`` is
+    true. A customer's versions come to the join as one row, so it multiplies no sale.
+    """
+    history = customer_history(raw_customer, raw_customer_next)
+    versions = materialize(history.groupBy(F.col("customer_id").alias("known_id")).agg(F.sort_array(F.collect_list(
+        F.struct("version", F.unix_micros("valid_from").alias("since"), *attributes))).alias("versions")), "customer-versions")
+    sales = latest_transaction_versions(raw_transaction, raw_transaction_next).select(
+        "transaction_id", "customer_id", parse_date("transaction_date").alias("transaction_date"),
+        parse_price("list_price").alias("list_price")).where("transaction_date IS NOT NULL AND list_price IS NOT NULL")
+    midnight = (F.unix_date("transaction_date").cast("long") + 1) * 86_400_000_000
+    valid = F.filter("versions", lambda v: v["since"].isNull() | (v["since"] < midnight))
+    joined = sales.join(versions, F.col("customer_id") == F.col("known_id")).withColumn("valid", F.try_element_at(valid, F.lit(-1)))
+    chosen = F.coalesce("valid", F.element_at("versions", 1))
+    return joined.select(*sales.columns, chosen["version"].alias("version"), *[chosen[c].alias(c) for c in attributes],
+                         F.col("valid").isNull().alias("assumed"))
+
+
 # ---------------------------------------------------------------------------- customers
 
 def customer_dim_texts(raw_customer: DataFrame, stub_ids: Sequence[str]) -> DataFrame:
