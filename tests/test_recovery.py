@@ -9,6 +9,7 @@ import pytest
 from starforge.jobs import normalise, recovery
 from starforge.jobs.context import JobContext
 from starforge.sources.store import ChangedMeanwhile, TableStore
+from starforge.spec import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
 
 
 def rows(df):
@@ -66,3 +67,23 @@ def test_appended_rows_leave_earlier_files_alone(spark, tmp_path):
     with pytest.raises(ChangedMeanwhile):
         store.publish({}, append={"a": spark.range(7, 8)})
     assert TableStore(spark, str(tmp_path)).read("a").count() == 1
+
+
+def test_loads_go_on_after_a_merge(spark, tmp_path):
+    # Two made-up sales of the same goods under the source ids 5 and 6.
+    sale = {"customer_id": "1", "transaction_date": "2017-03-01", "order_status": "Approved", "list_price": "10",
+            "brand": "Acme", "product_line": "Road", "product_class": "high", "product_size": "small"}
+    tables = {"raw_customer": (CUSTOMER_COLUMNS, [{"customer_id": "1", "first_name": "Ann", "dob": "1980-01-01"}]),
+              "raw_transaction": (TRANSACTION_COLUMNS, [{**sale, "transaction_id": "10", "product_id": "5"},
+                                                        {**sale, "transaction_id": "11", "product_id": "6"}])}
+    for name, (columns, data) in tables.items():
+        frame = spark.createDataFrame([[r.get(c) for c in columns] for r in data], ", ".join(f"{c} string" for c in columns))
+        frame.write.parquet(str(tmp_path / "sheets" / f"{name}.parquet"))
+    out = str(tmp_path / "star")
+    for loads in (1, 2):
+        assert normalise.checked_insert_transactions(spark, str(tmp_path / "sheets"), output_dir=out).isEmpty()
+        ctx = JobContext(spark, str(tmp_path / "sheets"), out)
+        recovery.merge_published_products(ctx)
+        found = sorted((r.transaction_id_old, r.product_id, r.product_id_old) for r in ctx.store.read("t_transaction").collect())
+        assert found == sorted([("10", 1, "5"), ("11", 1, "6")] * loads)
+        assert [r.product_id for r in ctx.store.read("t_product").collect()] == [1]
