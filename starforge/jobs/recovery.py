@@ -45,7 +45,7 @@ def merge_published_products(ctx: JobContext) -> None:
 def merge_products(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
                    output_dir: str | None = None) -> DataFrame:
     """Load the sheets, merge products that are the same goods, and return all sales after it."""
-    ctx = JobContext(spark, source_dir, output_dir)
+    ctx = JobContext(spark, source_dir, output_dir, own="merge_products")
     publish_star(ctx, stub_ids)
     merge_published_products(ctx)
     return ctx.store.read("t_transaction")
@@ -93,7 +93,7 @@ def append_removed_customers_sales(ctx: JobContext, stub_ids: Sequence[str] = DE
 def append_duplicate_customer_sales(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
                                     output_dir: str | None = None) -> DataFrame:
     """Load the sheets, then append and return the sales lost because their customer id was removed as a duplicate."""
-    ctx = JobContext(spark, source_dir, output_dir)
+    ctx = JobContext(spark, source_dir, output_dir, own="append_duplicate_customer_sales")
     publish_star(ctx, stub_ids)
     return append_removed_customers_sales(ctx, stub_ids).select(*N.FACT_COLUMNS)
 
@@ -114,6 +114,6 @@ def append_repaired_sales(ctx: JobContext) -> DataFrame:
 def repair_rejected_sales(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS,
                           output_dir: str | None = None) -> DataFrame:
     """Load the sheets, then append and return the rejected sales that load once ids and prices are repaired."""
-    ctx = JobContext(spark, source_dir, output_dir)
+    ctx = JobContext(spark, source_dir, output_dir, own="repair_rejected_sales")
     publish_star(ctx, stub_ids)
     return append_repaired_sales(ctx).select(*N.FACT_COLUMNS, "customer_repaired", "price_repaired")

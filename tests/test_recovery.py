@@ -8,6 +8,8 @@ import pytest
 
 from starforge.jobs import normalise, recovery
 from starforge.jobs.context import JobContext
+from starforge.operators.keys import assign_surrogate_keys
+from starforge.settings import OUTPUT_DIR_KEY
 from starforge.sources.store import ChangedMeanwhile, TableStore
 from starforge.spec import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
 
@@ -52,6 +54,19 @@ def test_lost_sales_are_appended_once(spark, folder, tmp_path, append, record):
     assert rows(ctx.store.read("t_transaction")) == after
 
 
+def test_lost_sales_are_appended_while_other_jobs_load_the_same_sheets(spark, small_dir, tmp_path, monkeypatch):
+    def numbered_meanwhile(*args, **kwargs):
+        normalise.build_transaction_fact(spark, small_dir)
+        return assign_surrogate_keys(*args, **kwargs)
+
+    monkeypatch.setattr(recovery, "assign_surrogate_keys", numbered_meanwhile)
+    spark.conf.set(OUTPUT_DIR_KEY, str(tmp_path))
+    try:
+        assert recovery.append_duplicate_customer_sales(spark, small_dir).count()
+    finally:
+        spark.conf.unset(OUTPUT_DIR_KEY)
+
+
 def test_appended_rows_leave_earlier_files_alone(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     store.publish({"a": spark.range(3), "b": spark.range(1)})
