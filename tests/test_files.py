@@ -115,6 +115,17 @@ def test_export_round_trip_keeps_odd_text(spark, tmp_path):
     assert [tuple(r) for r in back.select(*TRANSACTION_COLUMNS).collect()] == rows
 
 
+def test_large_sheets_are_exported_as_several_files(spark, tmp_path, monkeypatch):
+    from starforge.sources import csv_files
+    monkeypatch.setattr(csv_files, "RECORDS_PER_FILE", 10, raising=False)
+    df = spark.range(25).selectExpr("cast(id as string) transaction_id").coalesce(1)
+    folder = tmp_path / "out"
+    csv_files.export_csv(df, str(folder))
+    assert len(list(folder.glob("*.csv"))) == 3
+    back = stage_sheet(csv_files.read_exported_csv(spark, str(folder), "transaction"), "transaction", ["transaction_id"])
+    assert sorted(int(r.transaction_id) for r in back.collect()) == list(range(25))
+
+
 def test_source_file_staging_counts(spark, small_dir):
     from starforge.jobs.ingest import ingest_exports, quarantine_malformed_records
     report = {(r.file_id, r.sheet): (r.rows_staged, r.rows_rejected) for r in ingest_exports(spark, small_dir).collect()}
