@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions import parse_date, parse_price
 from starforge.sources.store import TableStore
-from starforge.streaming.common import last_batch, run_to_end, stream_table
+from starforge.streaming.common import BYTES_PER_BATCH, last_batch, run_to_end, stream_table
 
 COUNTED, PROGRESS = "daily_sales_counted", "daily_sales_progress"
 
@@ -59,8 +59,8 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
-                       lateness: int = 7) -> DataFrame:
+                       lateness: int = 7, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Run the stream over the later extract to its end; return the totals per date."""
-    stream = stream_table(spark, source_dir, "raw_transaction_next")
+    stream = stream_table(spark, source_dir, "raw_transaction_next", bytes_per_batch)
     run_to_end(stream, lambda df, batch_id: apply_batch(store, df, batch_id), checkpoint)
     return daily_totals(store.read(COUNTED), lateness)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.materialize import materialize
 from starforge.plans import incremental as I
 from starforge.sources.store import TableStore
 from starforge.spec import PRODUCT_KEY, TRANSACTION_COLUMNS
@@ -39,9 +40,10 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
         tuples = store.read(TUPLES).unionByName(batch.select(*PRODUCT_KEY)).distinct()
     else:
         tuples = batch.select(*PRODUCT_KEY).distinct()
-    latest = I.latest_per_id(rows, "transaction_id", TRANSACTION_COLUMNS)
+    latest = materialize(I.latest_per_id(rows, "transaction_id", TRANSACTION_COLUMNS), "latest-sales")
     customers, products_before, fact = (store.read(t) for t in BASE)
-    products = I.extend_product_dim(products_before, tuples)
+    tuples = materialize(tuples, "product-tuples")
+    products = materialize(I.extend_product_dim(products_before, tuples), "products")
     merged = I.merge_fact(fact, latest, products, customers)
     progress = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
     store.publish({LATEST: latest, TUPLES: tuples, "streamed_customer": customers, "streamed_product": products,

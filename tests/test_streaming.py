@@ -73,16 +73,28 @@ def _split_extract(spark, small_dir, target, order):
     return target
 
 
+def _batches(output, stream):
+    return len([f for f in os.listdir(output / "_streams" / stream / "commits") if f.isdigit()])
+
+
+def test_small_files_are_upserted_in_one_batch(spark, small_dir, tmp_path):
+    src = _split_extract(spark, small_dir, str(tmp_path / "src"), order=[1, 2, 3, 4])
+    streams.stream_transaction_upserts(spark, src, output_dir=str(tmp_path / "s"))
+    assert _batches(tmp_path / "s", "transaction_upserts") == 1
+
+
 def test_stream_in_several_batches_out_of_order_equals_batch_merge(spark, small_dir, tmp_path):
     src = _split_extract(spark, small_dir, str(tmp_path / "src"), order=[3, 1, 4, 2])
-    streamed = streams.stream_transaction_upserts(spark, src, output_dir=str(tmp_path / "s"))
+    streamed = streams.stream_transaction_upserts(spark, src, output_dir=str(tmp_path / "s"), bytes_per_batch=1)
+    assert _batches(tmp_path / "s", "transaction_upserts") == 4
     batch = incremental.merge_transactions(spark, small_dir, output_dir=str(tmp_path / "b"))
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
 def test_daily_sales_in_several_batches_equals_one_batch(spark, small_dir, tmp_path):
     src = _split_extract(spark, small_dir, str(tmp_path / "src"), order=[3, 1, 4, 2])
-    several = streams.stream_daily_sales(spark, src, output_dir=str(tmp_path / "a")).collect()
+    several = streams.stream_daily_sales(spark, src, output_dir=str(tmp_path / "a"), bytes_per_batch=1).collect()
+    assert _batches(tmp_path / "a", "daily_sales") == 4
     one = streams.stream_daily_sales(spark, small_dir, output_dir=str(tmp_path / "b")).collect()
     def rounded(rows):
         return sorted((r.transaction_date, r.sales, round(r.amount, 6), r.late_rows) for r in rows)
