@@ -6,7 +6,7 @@ per date but not added to the totals.
 
 Spark's own watermark is not used for the lateness rule: it advances once per
 micro-batch, so whether a row counts as late would depend on how rows happen to be
-batched. Here each batch adds its sales per date and stamp to the published state, and
+batched. Here each batch appends its sales per date and stamp to the published state, and
 lateness is judged from that state at the end: a row is late exactly when some date more than
 ``lateness`` days after its own was first extracted earlier. The totals are the same for
 any batching and any order of the files. A replayed batch is recognised by its id and
@@ -35,7 +35,7 @@ def count_sales(rows: DataFrame) -> DataFrame:
 
 
 def daily_totals(counted: DataFrame, lateness: int = 7) -> DataFrame:
-    """Sales, amount and late rows per date from sales counted per date and stamp."""
+    """Sales, amount and late rows per date from sales counted per date and stamp, in one row or several."""
     first = counted.groupBy("transaction_date").agg(F.min("extracted_at").alias("first"))
     day = F.datediff("transaction_date", F.lit("1970-01-01"))
     after = Window.orderBy(day).rangeBetween(lateness + 1, Window.unboundedFollowing)  # one row per date
@@ -50,12 +50,13 @@ def daily_totals(counted: DataFrame, lateness: int = 7) -> DataFrame:
 def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     if batch_id <= last_batch(store, PROGRESS):
         return
-    counted = count_sales(batch)
+    counted = {COUNTED: count_sales(batch)}
+    state = {PROGRESS: batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))}
     if store.exists(COUNTED):
-        counted = counted.unionByName(store.read(COUNTED)).groupBy("transaction_date", "extracted_at").agg(
-            F.sum("sales").alias("sales"), F.sum("amount").alias("amount"))
-    state = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
-    store.publish({COUNTED: counted, PROGRESS: state})
+        store.read(COUNTED)  # what the batch is appended to
+        store.publish(state, append=counted)
+    else:
+        store.publish(state | counted)
 
 
 def stream_daily_sales(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,

@@ -83,6 +83,19 @@ def test_small_files_are_upserted_in_one_batch(spark, small_dir, tmp_path):
     assert _batches(tmp_path / "s", "transaction_upserts") == 1
 
 
+def test_daily_sales_of_earlier_batches_are_not_written_again(spark, tmp_path):
+    from starforge.sources.store import TableStore
+    from starforge.streaming import daily_sales
+    store = TableStore(spark, str(tmp_path))
+    rows = "select timestamp'2018-01-02' extracted_at, '2018-01-01' transaction_date, '2.5' list_price"
+    daily_sales.apply_batch(store, spark.sql(rows), 0)
+    first = set(store.read(daily_sales.COUNTED).inputFiles())
+    daily_sales.apply_batch(store, spark.sql(rows), 1)
+    daily_sales.apply_batch(store, spark.sql(rows), 1)
+    assert first < set(store.read(daily_sales.COUNTED).inputFiles())
+    assert [tuple(r)[1:] for r in daily_sales.daily_totals(store.read(daily_sales.COUNTED)).collect()] == [(2, 5.0, 0)]
+
+
 def test_stream_in_several_batches_out_of_order_equals_batch_merge(spark, small_dir, tmp_path):
     src = _split_extract(spark, small_dir, str(tmp_path / "src"), order=[3, 1, 4, 2])
     streamed = streams.stream_transaction_upserts(spark, src, output_dir=str(tmp_path / "s"), bytes_per_batch=1)
