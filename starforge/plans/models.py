@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions import parse_date, parse_int
+from starforge.operators.materialize import materialize
 from starforge.plans.analytics import is_cancelled
 
 HELD_OUT_PERCENT = 20
@@ -34,13 +35,10 @@ def held_out(id_col: str):
 
 
 def _categorical(columns: list[str]) -> tuple[list, list[str]]:
-    stages, outputs = [], []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep",
-                                    stringOrderType="alphabetAsc"))
-        stages.append(OneHotEncoder(inputCol=f"{c}__idx", outputCol=f"{c}__vec", handleInvalid="keep"))
-        outputs.append(f"{c}__vec")
-    return stages, outputs
+    """Stages that encode all columns together, in one pass over the rows, and the encoded columns."""
+    indexed, encoded = [f"{c}__idx" for c in columns], [f"{c}__vec" for c in columns]
+    return [StringIndexer(inputCols=columns, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep")], encoded
 
 
 def _text(col: str):
@@ -85,8 +83,9 @@ def cancellation_training_rows(fact: DataFrame, product_dim: DataFrame, customer
 
 def cancellation_model(fact: DataFrame, product_dim: DataFrame, customer_dim: DataFrame):
     """Train on most sales, score every sale. Returns (scores, metrics)."""
-    rows = cancellation_training_rows(fact, product_dim, customer_dim).withColumn(
-        "held_out", held_out("transaction_id_old"))
+    # Written once: learning, scoring and measuring each read all rows, some of them several times.
+    rows = materialize(cancellation_training_rows(fact, product_dim, customer_dim).withColumn(
+        "held_out", held_out("transaction_id_old")), "training-rows")
     cats = ["f_brand", "f_product_line", "f_product_class", "f_product_size", "f_wealth_segment", "f_gender",
             "f_industry", "f_car", "f_state", "f_month", "f_weekday"]
     stages, vecs = _categorical(cats)

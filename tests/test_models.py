@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from starforge.jobs import models
 from starforge.jobs.context import JobContext
-from starforge.plans.models import cancellation_model
+from starforge.plans.models import _categorical, cancellation_model
 from starforge.sources.store import TableStore
 from starforge.spec import CUSTOMER_DIM_SCHEMA, PRODUCT_DIM_SCHEMA
 
 
+def test_all_categories_are_encoded_in_one_pass():
+    stages, encoded = _categorical(["a", "b", "c"])
+    assert len(stages) == 2 and len(encoded) == 3
+
+
 def test_cancellation_model_learns_a_known_pattern(spark):
     # Made up for the test: online sales are cancelled, others aren't, but for every tenth sale.
     online = "id % 3 = 0"
