@@ -42,7 +42,7 @@ def assign_surrogate_keys(
     # partitioner split a long run of them (say a third of the table) across tasks; it is
     # fixed once the tagged rows are materialised below.
     orders = [F.col(o).asc_nulls_last() if isinstance(o, str) else o for o in order_by] + [F.col(_TIE).asc()]
-    drawn = df.withColumn(_TIE, F.rand(17))
+    drawn = df.withColumn(_TIE, (F.rand(17) * 65536).cast("int"))
     # Without an explicit count, adaptive execution may merge neighbouring ranges of a small
     # input; merged ranges stay contiguous, so partition ids still follow the order.
     ranged = drawn.repartitionByRange(num_partitions, *orders) if num_partitions else drawn.repartitionByRange(*orders)
@@ -51,6 +51,7 @@ def assign_surrogate_keys(
         .sortWithinPartitions(*orders)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33))
+        .drop(_TIE)
     )
     tagged = materialize(tagged, "keys")
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__sf_n"))
@@ -64,7 +65,7 @@ def assign_surrogate_keys(
     return (
         tagged.join(F.broadcast(offsets), _PID)
         .withColumn(name, (start_col + F.col("__sf_before") + F.col(_POS)).cast("long"))
-        .drop(_PID, _POS, _TIE, "__sf_before")
+        .drop(_PID, _POS, "__sf_before")
     )
 
 

@@ -31,6 +31,14 @@ def test_append_continues_numbering(spark):
     assert rows == [(1, "x"), (2, "y"), (3, "a"), (4, "b")]
 
 
+def test_numbering_writes_no_random_values(spark, monkeypatch):
+    from starforge.operators import keys
+    written = []
+    monkeypatch.setattr(keys, "materialize", lambda df, label: written.append(df.columns) or df)
+    assign_surrogate_keys(spark.range(3), "key", ["id"])
+    assert written == [["id", "__sf_pid", "__sf_pos"]]
+
+
 def test_distinct_on_keeps_smallest_with_nulls_last(spark):
     df = spark.createDataFrame([("k", None, 1), ("k", "b", 2), ("k", "a", 3), (None, "z", 4), (None, "y", 5)],
                                "key string, o string, v int")
