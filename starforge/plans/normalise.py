@@ -256,14 +256,18 @@ def quarantine_transactions(raw_transaction: DataFrame, customer_dim: DataFrame,
     Every product tuple is in the product dimension by construction, so only customers
     and conversions cause drops.
     """
-    # One left join to the distinct known ids: no row is multiplied, and a missing match
-    # marks an unknown (or NULL) customer. The ids are written first: Spark splits a hot
-    # customer only if both sides of the join come straight from a shuffle.
-    known = materialize(customer_dim.select(F.col("customer_id_old").alias("__sf_known")).distinct(), "known-ids")
-    flagged = raw_transaction.join(known, F.col("customer_id") == F.col("__sf_known"), "left")
+    # Few ids have no customer, so the sales meet only those: the whole sheet is shuffled only
+    # if they are many. They are written first: Spark splits a hot customer only if both sides
+    # of the join come straight from a shuffle.
+    known = customer_dim.select(F.col("customer_id_old").alias("__sf_known")).distinct()
+    used = raw_transaction.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("__sf_id")).distinct()
+    unknown = used.join(known, F.col("__sf_id") == F.col("__sf_known"), "left_anti").withColumn("__sf_cause", F.lit("unknown_customer"))
+    no_id = raw_transaction.sparkSession.range(1).select(
+        F.lit(None).cast("string").alias("__sf_id"), F.lit("null_customer").alias("__sf_cause"))
+    causes = materialize(no_id.unionByName(unknown), "ids-without-customer")
+    flagged = raw_transaction.join(causes, F.col("customer_id").eqNullSafe(F.col("__sf_id")), "left")
     reason = (
-        F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
-        .when(F.col("__sf_known").isNull(), F.lit("unknown_customer"))
+        F.when(F.col("__sf_cause").isNotNull(), F.col("__sf_cause"))
         .when(~date_is_valid("transaction_date"), F.lit("bad_date"))
         .when(is_blank("transaction_date"), F.lit("missing_date"))
         .when(~flag_is_valid("online_order"), F.lit("bad_flag"))

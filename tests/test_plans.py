@@ -78,6 +78,24 @@ def test_a_hot_customer_is_split_across_tasks(spark, tmp_path, capsys):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def test_quarantine_does_not_shuffle_the_sheet_for_a_few_unknown_customers(spark):
+    """Made-up sales of many known customers and one unknown one."""
+    from starforge.spec import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
+    values = {"transaction_date": "2017-02-25", "online_order": "true", "list_price": "1.5", "standard_cost": "1"}
+    sales = spark.range(5_001).select(*[F.lit(values[c]).alias(c) if c in values else F.col("id").cast("string").alias(c)
+                                        for c in TRANSACTION_COLUMNS])
+    people = spark.range(5_000).select(*[F.col("id").cast("string").alias(c) if c != "dob" else F.lit("1980-01-01").alias(c)
+                                         for c in CUSTOMER_COLUMNS])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+        df = N.quarantine_transactions(sales, N.customer_members(people))
+        assert [(r.customer_id, r.reason) for r in df.collect()] == [("5000", "unknown_customer")]
+        assert "hashpartitioning" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_a_job_reads_only_the_columns_it_needs(spark, small_dir, capsys):
     from starforge.jobs.checks import check_customer_references
     plan = _plan(check_customer_references(spark, small_dir), capsys)
