@@ -33,7 +33,7 @@ from starforge.functions import (
 )
 from starforge.operators.keys import assign_surrogate_keys
 from starforge.operators.materialize import materialize
-from starforge.operators.relational import distinct_on, lookup_key, lookup_key_null_safe
+from starforge.operators.relational import distinct_on, frequent_values, join_spread, lookup_key, lookup_key_null_safe
 from starforge.spec import (
     CUSTOMER_COLUMNS,
     DEFAULT_STUB_IDS,
@@ -222,24 +222,29 @@ def loaded_sales(raw_transaction: DataFrame, product_dim: DataFrame, customer_di
 
     Further columns of the raw rows, such as their file and row number, can be ``carried`` along.
     """
-    rows = raw_transaction.where(loadable())
-    with_product = resolve_products(rows, product_dim)
-    return typed_fact_rows(resolve_customers(with_product, customer_dim), carried)
+    # Converted before the lookups: typed values are smaller than their texts on the way to the customers.
+    with_product = resolve_products(_with_types(raw_transaction.where(loadable())), product_dim)
+    customers = customer_dim.select(F.col("customer_id_old").alias("__sf_c"), F.col("customer_id").alias("customer_key"))
+    return _fact_rows(join_spread(with_product, customers, ("customer_id", "__sf_c"), ["transaction_id", "transaction_date", "list_price"],
+                                  frequent_values(raw_transaction, "customer_id")), carried)
+
+
+def _with_types(sales: DataFrame) -> DataFrame:
+    return sales.withColumns({
+        "transaction_date": parse_date("transaction_date"), "online_order": parse_flag("online_order"),
+        "list_price": parse_price("list_price"), "standard_cost": parse_price("standard_cost")})
+
+
+def _fact_rows(typed: DataFrame, carried: Sequence[str]) -> DataFrame:
+    return typed.select(
+        F.col("transaction_id").alias("transaction_id_old"), F.col("product_key").alias("product_id"),
+        F.col("customer_key").alias("customer_id"), "transaction_date", "online_order", "order_status", "list_price",
+        "standard_cost", *carried)
 
 
 def typed_fact_rows(resolved: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Sales with both surrogates (``product_key``, ``customer_key``) as fact rows before numbering."""
-    return resolved.select(
-        F.col("transaction_id").alias("transaction_id_old"),
-        F.col("product_key").alias("product_id"),
-        F.col("customer_key").alias("customer_id"),
-        parse_date("transaction_date").alias("transaction_date"),
-        parse_flag("online_order").alias("online_order"),
-        F.col("order_status"),
-        parse_price("list_price").alias("list_price"),
-        parse_price("standard_cost").alias("standard_cost"),
-        *carried,
-    )
+    return _fact_rows(_with_types(resolved), carried)
 
 
 def build_transaction_fact(raw_transaction: DataFrame, product_dim: DataFrame, customer_dim: DataFrame,
@@ -285,7 +290,9 @@ def denormalize(fact: DataFrame, product_dim: DataFrame, customer_dim: DataFrame
     p = product_dim.select(F.col("product_id").alias("__sf_p"), "product_id_old", *PRODUCT_ATTRIBUTES)
     c = customer_dim.select(F.col("customer_id").alias("__sf_c"), "customer_id_old",
                             "first_name", "last_name", "wealth_segment")
-    joined = fact.join(p, fact["product_id"] == p["__sf_p"]).join(c, fact["customer_id"] == c["__sf_c"])
+    # Customers first: products are few, and their texts need not travel with the sales to their customer.
+    with_customer = join_spread(fact, c, ("customer_id", "__sf_c"), ["transaction_id"], frequent_values(fact, "customer_id"))
+    joined = with_customer.join(p, F.col("product_id") == F.col("__sf_p"))
     return joined.select(
         "transaction_id", "transaction_id_old", "product_id_old", "customer_id_old", *PRODUCT_ATTRIBUTES,
         "transaction_date", "online_order", "order_status", "list_price", "standard_cost",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starforge.operators import constraints as K
 from starforge.operators.components import connected_components, star_edges
@@ -39,6 +40,25 @@ def test_numbering_writes_no_random_values(spark, monkeypatch):
     assert written == [["id", "__sf_pid", "__sf_pos"]]
 
 
+def test_a_frequent_key_is_joined_in_parts(spark):
+    from starforge.operators.relational import frequent_values, join_spread
+    fact = spark.range(2_000).withColumn("k", F.when(F.col("id") < 1_000, "hot").when(F.col("id") < 1_990, F.col("id").cast("string")))
+    dim = spark.createDataFrame([("hot", 1), ("hot", 2), ("1500", 3), ("gone", 4), (None, 5)], "d string, v int")
+    assert frequent_values(fact, "k") == ["hot"]
+    joined = join_spread(fact, dim.hint("merge"), ("k", "d"), ["id"], ["hot"])
+    assert sorted(map(tuple, joined.collect())) == sorted(map(tuple, fact.join(dim, F.col("k") == F.col("d")).collect()))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(sizes) < 1_000  # of 2,001 rows, all but one of the same key
+
+
 def test_distinct_on_keeps_smallest_with_nulls_last(spark):
     df = spark.createDataFrame([("k", None, 1), ("k", "b", 2), ("k", "a", 3), (None, "z", 4), (None, "y", 5)],
                                "key string, o string, v int")
