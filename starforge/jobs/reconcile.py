@@ -39,9 +39,10 @@ def reconcile_transaction_counts(spark: SparkSession, source_dir: str, stub_ids:
 
 
 def _loaded(ctx: JobContext, stub_ids: Sequence[str]):
+    """The sheet's sales and those that load; both row checks compare distinct rows, so how often one loads doesn't matter."""
     raw_transaction = ctx.sheet("raw_transaction")
     customers = N.customer_members(ctx.sheet("raw_customer"), stub_ids)
-    return raw_transaction, R.loaded_sales_as_source(N.weighted_sales(raw_transaction, customers))
+    return raw_transaction, R.loaded_sales_as_source(N.sales_with_customer(raw_transaction, customers))
 
 
 def reconcile_transaction_rows(spark: SparkSession, source_dir: str, stub_ids: Sequence[str] = DEFAULT_STUB_IDS) -> DataFrame:

@@ -255,21 +255,28 @@ def build_transaction_fact(raw_transaction: DataFrame, product_dim: DataFrame, c
     return numbered.select(*FACT_COLUMNS, *carried)
 
 
-def quarantine_transactions(raw_transaction: DataFrame, customer_dim: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Raw rows the fact load does not load, unchanged, with the first reason and ``carried`` columns.
+def ids_without_customer(raw_transaction: DataFrame, customer_dim: DataFrame) -> DataFrame:
+    """(__sf_id, __sf_cause) of each customer id in the sales that no customer has, NULL included.
 
-    Every product tuple is in the product dimension by construction, so only customers
-    and conversions cause drops.
+    Few ids have no customer, so sales that meet only those are shuffled as a whole only if they are
+    many. They are written down: Spark splits a hot customer only if both sides of the join come
+    straight from a shuffle.
     """
-    # Few ids have no customer, so the sales meet only those: the whole sheet is shuffled only
-    # if they are many. They are written first: Spark splits a hot customer only if both sides
-    # of the join come straight from a shuffle.
     known = customer_dim.select(F.col("customer_id_old").alias("__sf_known")).distinct()
     used = raw_transaction.where(F.col("customer_id").isNotNull()).select(F.col("customer_id").alias("__sf_id")).distinct()
     unknown = used.join(known, F.col("__sf_id") == F.col("__sf_known"), "left_anti").withColumn("__sf_cause", F.lit("unknown_customer"))
     no_id = raw_transaction.sparkSession.range(1).select(
         F.lit(None).cast("string").alias("__sf_id"), F.lit("null_customer").alias("__sf_cause"))
-    causes = materialize(no_id.unionByName(unknown), "ids-without-customer")
+    return materialize(no_id.unionByName(unknown), "ids-without-customer")
+
+
+def quarantine_transactions(raw_transaction: DataFrame, customer_dim: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Raw rows the fact load does not load, unchanged, with the first reason and ``carried`` columns.
+
+    Every product tuple is in the product dimension by construction, so only customers
+    and conversions cause drops.
+    """
+    causes = ids_without_customer(raw_transaction, customer_dim)
     flagged = raw_transaction.join(causes, F.col("customer_id").eqNullSafe(F.col("__sf_id")), "left")
     reason = (
         F.when(F.col("__sf_cause").isNotNull(), F.col("__sf_cause"))
@@ -330,3 +337,9 @@ def weighted_sales(raw_transaction: DataFrame, customers: DataFrame) -> DataFram
     mult = materialize(customer_multiplicity(customers), "weights")  # so that a hot customer can be split
     sales = typed_sales(raw_transaction)
     return sales.join(mult, sales["customer_id"] == mult["__sf_cid"]).drop("__sf_cid")
+
+
+def sales_with_customer(raw_transaction: DataFrame, customers: DataFrame) -> DataFrame:
+    """Typed loadable sales that some customer row has, each once: which sales load, not how often."""
+    unknown = ids_without_customer(raw_transaction, customers)
+    return typed_sales(raw_transaction).join(unknown, F.col("customer_id").eqNullSafe(F.col("__sf_id")), "left_anti")

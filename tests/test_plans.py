@@ -100,3 +100,23 @@ def test_a_job_reads_only_the_columns_it_needs(spark, small_dir, capsys):
     from starforge.jobs.checks import check_customer_references
     plan = _plan(check_customer_references(spark, small_dir), capsys)
     assert plan.count("ReadSchema: struct<customer_id:string>") == plan.count("ReadSchema") > 0
+
+
+def test_two_way_check_does_not_shuffle_sales_to_find_their_customers(spark, tmp_path):
+    """Made-up sales of many known customers and one unknown one."""
+    from starforge.jobs.reconcile import reconcile_transactions_two_way
+    from starforge.spec import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
+    values = {"transaction_date": "2017-02-25", "online_order": "true", "list_price": "1.5", "standard_cost": "1"}
+    spark.range(5_001).select(*[F.lit(values[c]).alias(c) if c in values else F.col("id").cast("string").alias(c)
+                                for c in TRANSACTION_COLUMNS]).write.parquet(str(tmp_path / "raw_transaction.parquet"))
+    spark.range(5_000).select(*[F.col("id").cast("string").alias(c) if c != "dob" else F.lit("1980-01-01").alias(c)
+                                for c in CUSTOMER_COLUMNS]).write.parquet(str(tmp_path / "raw_customer.parquet"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10k")
+        df = reconcile_transactions_two_way(spark, str(tmp_path))
+        assert [(r.side, r.customer_id) for r in df.collect()] == [("source_only", "5000")]
+        plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
