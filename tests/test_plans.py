@@ -120,3 +120,15 @@ def test_two_way_check_does_not_shuffle_sales_to_find_their_customers(spark, tmp
         assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_change_log_orders_only_sales_that_the_extract_has(spark):
+    """Made-up sales, one of them sent again with another status."""
+    from starforge.plans.incremental import transaction_change_log
+    from starforge.spec import TRANSACTION_COLUMNS
+    sheet = spark.range(1_000).select(*[F.col("id").cast("string").alias(c) for c in TRANSACTION_COLUMNS])
+    extract = sheet.where("transaction_id = '7'").withColumn("order_status", F.lit("Cancelled")).withColumn(
+        "extracted_at", F.timestamp_seconds(F.lit(0)))
+    df = transaction_change_log(sheet, extract)
+    assert [(r.transaction_id, r.column_name, r.old_value, r.new_value) for r in df.collect()] == [("7", "order_status", "7", "Cancelled")]
+    assert "LeftSemi" in df._jdf.queryExecution().optimizedPlan().toString()
