@@ -132,3 +132,16 @@ def test_change_log_orders_only_sales_that_the_extract_has(spark):
     df = transaction_change_log(sheet, extract)
     assert [(r.transaction_id, r.column_name, r.old_value, r.new_value) for r in df.collect()] == [("7", "order_status", "7", "Cancelled")]
     assert "LeftSemi" in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_task_reads_a_bounded_part_of_a_table_unless_the_session_says_otherwise(spark, small_dir):
+    from starforge.jobs.context import JobContext
+    from starforge.settings import SCAN_SIZE, SCAN_SIZE_KEY
+    before = spark.conf.get(SCAN_SIZE_KEY, None)
+    try:
+        for named, used in ((None, SCAN_SIZE), ("64m", "64m")):
+            spark.conf.unset(SCAN_SIZE_KEY) if named is None else spark.conf.set(SCAN_SIZE_KEY, named)
+            JobContext(spark, small_dir)
+            assert spark.conf.get(SCAN_SIZE_KEY) == used
+    finally:
+        spark.conf.unset(SCAN_SIZE_KEY) if before is None else spark.conf.set(SCAN_SIZE_KEY, before)
