@@ -93,5 +93,5 @@ def double_as_text(spark: SparkSession, source_dir: str) -> DataFrame:
 def find_column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every ordered pair of columns of a sheet: does the first determine the second, and how many rows stand against it?"""
     ctx = JobContext(spark, source_dir)
-    return column_dependencies(ctx.sheet("raw_customer"), "raw_customer", CUSTOMER_COLUMNS).unionByName(
-        column_dependencies(ctx.sheet("raw_transaction"), "raw_transaction", TRANSACTION_COLUMNS))
+    return column_dependencies(ctx.sheet("raw_customer"), "raw_customer", CUSTOMER_COLUMNS, ["customer_id", "address"]).unionByName(
+        column_dependencies(ctx.sheet("raw_transaction"), "raw_transaction", TRANSACTION_COLUMNS, ["transaction_id", "customer_id"]))

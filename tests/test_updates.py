@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 from itertools import permutations
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starforge.jobs import analytics, checks, incremental, ingest, normalise
 from starforge.jobs.context import JobContext
+from starforge.operators.materialize import materialize
 from starforge.plans import incremental as I
 from starforge.spec import CUSTOMER_COLUMNS, TRANSACTION_COLUMNS
 
@@ -115,6 +117,34 @@ def test_column_dependencies_of_an_empty_sheet(spark):
         ("t", "a", "b", 0, 0, 0, True), ("t", "b", "a", 0, 0, 0, True)}
 
 
+@pytest.mark.parametrize("chunk", [100, 500_000])
+def test_value_pairs_of_ids_are_summed_up_where_an_id_has_all_its_rows(spark, monkeypatch, chunk):
+    """Made-up rows: three of each id, whose runs cross batches, and a tenth without id."""
+    from starforge.plans import dependencies as D
+
+    data = [(None if i % 10 == 0 else str(i // 3), str(i % 7), None if i % 11 == 0 else str(i % 11)) for i in range(6_000)]
+    written = []
+    monkeypatch.setattr(D, "CHUNK", chunk)
+    monkeypatch.setattr(D, "materialize", lambda df, label: written.append(materialize(df, label)) or written[-1])
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    try:
+        spark.conf.set(batch, 50)
+        sheet = spark.createDataFrame(data, "id string, b string, c string")
+        found = {(r.determinant, r.dependent): tuple(r)[3:] for r in D.column_dependencies(sheet, "t", ["id", "b", "c"], ["id"]).collect()}
+    finally:
+        spark.conf.set(batch, before)
+    wanted = {}
+    for x, y in permutations(range(3), 2):
+        partners = {v: Counter(r[y] for r in data if r[x] == v) for v in {r[x] for r in data}}
+        conflicts = sum(len(p) > 1 for p in partners.values())
+        wanted["id b c".split()[x], "id b c".split()[y]] = (
+            len(partners), conflicts, sum(p.total() - max(p.values()) for p in partners.values()), conflicts == 0)
+    assert found == wanted
+    if chunk > len(data):
+        assert written[0].count() < 1_000  # there are more than 10,000 value pairs with an id
+
+
 def test_products_bought_together_match_brute_force(spark, folder, tmp_path):
     normalise.normalize_star(spark, folder, output_dir=str(tmp_path))
     store = JobContext(spark, folder, str(tmp_path)).store
